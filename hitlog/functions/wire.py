@@ -12,7 +12,9 @@ Parsing rules for one payload:
 * ``time`` must be ISO-8601 date-time text; ``bytes`` integer text or a JSON
   integer; ``latency`` a JSON integer. Anything else is NULL.
 * ``time_bucket`` is the UTC minute key of ``time``; ``raw`` keeps the payload
-  text of records without a time, so they can be inspected and replayed.
+  text of records without a time, so they can be inspected and replayed
+  (NULL when the payload is not valid UTF-8 text; the raw-record archive keeps
+  its bytes).
 """
 
 from __future__ import annotations
@@ -50,12 +52,6 @@ def wire_struct(text: Column) -> Column:
     return F.from_json(object_text(text), WIRE_SCHEMA, JSON_OPTIONS)
 
 
-def is_object(text: Column) -> Column:
-    """True when the payload is a JSON object that the reader accepted."""
-    parsed = F.from_json(object_text(text), "m map<string,string>", JSON_OPTIONS)
-    return parsed.isNotNull()
-
-
 def log_fields(wire: Column, text: Column) -> list[Column]:
     """Typed log columns from a parsed wire struct, in stored order, plus ``raw``."""
     time = iso_instant(wire["time"])
@@ -70,7 +66,7 @@ def log_fields(wire: Column, text: Column) -> list[Column]:
         F.coalesce(wire["referer"], wire["referrer"]).alias("referer"),
         wire["useragent"].alias("useragent"),
         wire["latency"].alias("latency"),
-        F.when(time.isNull(), text).alias("raw"),
+        F.when(time.isNull() & F.is_valid_utf8(text), text).alias("raw"),
     ]
 
 

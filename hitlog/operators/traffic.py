@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
-ONE_DAY = F.expr("INTERVAL 1 DAY")
 MINUTES_PER_DAY = 1440
 
 
+def interval(text: str) -> Column:
+    """An interval literal such as ``1 MINUTE``."""
+    return F.expr(f"INTERVAL {text}")
+
+
 def row_count() -> Column:
     """COUNT(*) as a BIGINT named ``count``."""
     return F.count(F.lit(1)).alias("count")
@@ -82,15 +85,15 @@ def minute_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame
     """
     days = bounds.select(
         F.explode(
-            F.sequence(F.date_trunc("day", F.col(lo)), F.date_trunc("day", F.col(hi)), ONE_DAY)
+            F.sequence(F.date_trunc("day", F.col(lo)), F.date_trunc("day", F.col(hi)), interval("1 DAY"))
         ).alias("day"),
         F.col(lo),
         F.col(hi),
     )
-    day_end = F.col("day") + F.expr(f"INTERVAL {MINUTES_PER_DAY - 1} MINUTES")
+    day_end = F.col("day") + interval(f"{MINUTES_PER_DAY - 1} MINUTES")
     return days.repartition("day").select(
         F.explode(
-            F.sequence(F.greatest("day", F.col(lo)), F.least(day_end, F.col(hi)), ONE_MINUTE)
+            F.sequence(F.greatest("day", F.col(lo)), F.least(day_end, F.col(hi)), interval("1 MINUTE"))
         ).alias("time_minute")
     )
 
