@@ -29,8 +29,8 @@ from hitlog.schema import WIRE_SCHEMA
 # JSON reader options: strict JSON only (Spark accepts single quotes by default).
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-# A payload whose text, white space aside, starts with '{' and ends with '}'.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\n\r"
 
 
 def payload_text(value: Column) -> Column:
@@ -41,10 +41,15 @@ def payload_text(value: Column) -> Column:
 def object_text(text: Column) -> Column:
     """The text when it is valid UTF-8 shaped like one JSON object, else NULL.
 
-    The shape check rejects bare strings, arrays, ``null`` and trailing
-    garbage after an object, which the JSON reader itself would tolerate.
+    The shape check (first and last character after trimming JSON white
+    space) rejects bare strings, arrays, ``null`` and trailing garbage after an
+    object, which the JSON reader itself would tolerate. It is a plain string
+    test rather than a regular expression, which costs several times more on
+    long payloads.
     """
-    return F.when(F.is_valid_utf8(text) & text.rlike(OBJECT_TEXT), text)
+    trimmed = F.trim(text, F.lit(JSON_SPACE))
+    shaped = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    return F.when(F.is_valid_utf8(text) & shaped, text)
 
 
 def wire_struct(text: Column) -> Column:

@@ -16,7 +16,7 @@ from hitlog.plans.ingest import backfill, read_log_table
 from hitlog.schema import RAW_ARCHIVE_SCHEMA
 from hitlog.session import configure, scratch_path
 from hitlog.sources import lake, topic
-from hitlog.sources.tables import read_log_messages, read_log_store
+from hitlog.sources.tables import read_log_messages, read_log_store, spread
 
 # The day the lake reports cover: the day of the 2025-01-20 14:00 burst.
 LAKE_DAY_START = "2025-01-20T00:00:00+00:00"
@@ -28,7 +28,7 @@ def ingest_batch(spark: SparkSession, tables_dir: str, table_path: str | None =
     """Backfill the log table from the whole topic dump and read the table back."""
     configure(spark)
     path = table_path or scratch_path(spark, "log-table")
-    backfill(read_log_messages(spark, tables_dir), path)
+    backfill(spread(read_log_messages(spark, tables_dir)), path)
     return read_log_table(spark, path)
 
 

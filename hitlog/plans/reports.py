@@ -23,7 +23,7 @@ from hitlog.operators import audit, filters, ranking, traffic
 from hitlog.plans.dashboards import history_panels
 from hitlog.session import configure
 from hitlog.sources.extract import type_extract
-from hitlog.sources.tables import read_log_extract_text, read_log_messages, read_log_store
+from hitlog.sources.tables import read_log_extract_text, read_log_messages, read_log_store, spread
 
 HISTORY_CUTOFF = "2025-01-23T21:00:00+00:00"
 HISTORY_TOP_K = 5
@@ -43,7 +43,7 @@ def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_messages(configure(spark), tables_dir)
+    return spread(read_log_messages(configure(spark), tables_dir))
 
 
 # History report over the text extract -------------------------------------

@@ -39,3 +39,21 @@ def read_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_log_extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text extract as stored: every column as text."""
     return spark.read.schema(EXTRACT_TEXT_SCHEMA).parquet(table_path(tables_dir, LOG_EXTRACT))
+
+
+RECORD_KEY = ("partition", "offset")
+
+
+def spread(rows: DataFrame, by: tuple[str, ...] = RECORD_KEY, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows over the cluster when the scan yields fewer splits than task slots.
+
+    A dump written as one large Parquet row group is read by a single task, and
+    parsing JSON is CPU-bound, so such input is spread before parsing. Hashing
+    a unique key (a record's partition and offset) spreads evenly and, unlike a
+    round-robin repartition, needs no sort to stay deterministic on retry.
+    Large inputs already arrive in many splits and pass through unchanged.
+    """
+    want = min_partitions or rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= want:
+        return rows
+    return rows.repartition(want, *by)
