@@ -1,6 +1,6 @@
-"""The history dashboard as one table of panels, computed in a single pass over the input.
+"""Dashboards: the history report in a single pass, and the six panels of the live view.
 
-The report has five panels over the same rows: mean latency per minute (every
+The history report has five panels over the same rows: mean latency per minute (every
 minute, gaps included), requests per minute and method, requests per method,
 the top URLs and requests per error status. Instead of five scans, the rows are
 grouped once with GROUPING SETS — one Expand, one partial aggregate per task,
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
+from hitlog.operators import ranking, traffic
 from hitlog.operators.traffic import minute_spine
 
 LATENCY_PANEL = "latency_per_minute"
@@ -96,3 +97,57 @@ def history_panels(rows: DataFrame, top_k: int = 5) -> DataFrame:
         .unionByName(_stack(urls, URLS_PANEL, no_minute, F.col("url")))
         .unionByName(_stack(errors, ERRORS_PANEL, no_minute, F.col("error_response")))
     )
+
+
+# The live view: six panels over one calendar minute ----------------------------
+
+LATENCY_POINTS_PANEL = "latency_points"
+RECENT_PANEL = "recent_logs"
+
+# The live panels drawn as charts (the newest-rows panel is a table).
+CHART_PANELS = [LATENCY_POINTS_PANEL, REQUESTS_PANEL, METHODS_PANEL, URLS_PANEL, ERRORS_PANEL]
+
+
+def live_panels(minute_rows: DataFrame, top_k: int = 10, recent: int = 10) -> dict[str, DataFrame]:
+    """The six live panels over the rows of one minute (see :func:`hitlog.operators.filters.current_minute`).
+
+    Returns ``{panel: DataFrame}``: latency points, requests by minute and
+    method, method counts, top URLs, error distribution and the newest rows.
+    Callers that evaluate several panels should persist ``minute_rows`` first
+    and unpersist it afterwards, so the minute is read once.
+    """
+    rows = minute_rows.drop("time_minute") if "time_minute" in minute_rows.columns else minute_rows
+    newest = ranking.most_recent(rows, recent).withColumn("time_minute", floor_minute(F.col("time")))
+    return {
+        LATENCY_POINTS_PANEL: traffic.latency_points(rows),
+        REQUESTS_PANEL: traffic.requests_by_minute_method(rows),
+        METHODS_PANEL: traffic.method_counts(rows),
+        URLS_PANEL: traffic.top_urls(rows, top_k),
+        ERRORS_PANEL: traffic.error_distribution(rows),
+        RECENT_PANEL: newest,
+    }
+
+
+def stack_live_charts(panels: dict[str, DataFrame]) -> DataFrame:
+    """The five chart panels of :func:`live_panels` as ``(panel, time, time_minute, label, value)`` rows.
+
+    The table panel (newest rows) keeps its own shape and is not stacked.
+    """
+
+    def shaped(panel, time, minute, label, value):
+        return panels[panel].select(
+            F.lit(panel).alias("panel"),
+            time.cast("timestamp").alias("time"),
+            minute.cast("timestamp").alias("time_minute"),
+            label.cast("string").alias("label"),
+            value.cast("double").alias("value"),
+        )
+
+    none = F.lit(None)
+    return (
+        shaped(LATENCY_POINTS_PANEL, F.col("time"), none, none, F.col("latency"))
+        .unionByName(shaped(REQUESTS_PANEL, none, F.col("time_minute"), F.col("method"), F.col("count")))
+        .unionByName(shaped(METHODS_PANEL, none, none, F.col("method"), F.col("count")))
+        .unionByName(shaped(URLS_PANEL, none, none, F.col("url"), F.col("count")))
+        .unionByName(shaped(ERRORS_PANEL, none, none, F.col("response"), F.col("count")))
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.wire import parse_records
 from hitlog.operators import audit, filters, ranking, traffic
-from hitlog.plans.dashboards import history_panels
+from hitlog.plans.dashboards import history_panels, live_panels, stack_live_charts
 from hitlog.session import configure
 from hitlog.sources.extract import type_extract
 from hitlog.sources.tables import read_log_extract_text, read_log_messages, read_log_store, spread
@@ -135,6 +135,12 @@ def review_recent_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recent.withColumn("time_minute", F.date_trunc("minute", F.col("time")))
 
 
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five chart panels of the live view over the reviewed minute, stacked."""
+    minute = review_minute(spark, tables_dir)
+    return stack_live_charts(live_panels(minute, LIVE_TOP_K, RECENT_ROWS))
+
+
 def serving_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row whose minute key is the reviewed key, as the live view fetches it."""
     return filters.bucket_rows(_store(spark, tables_dir), REVIEW_BUCKET)

@@ -131,3 +131,15 @@ def archive_records(records: DataFrame, path: str) -> None:
         path,
         ["arrive_date", "arrive_hour"],
     )
+
+
+def read_bucket(spark: SparkSession, path: str, bucket: str, schema=LAKE_SCHEMA) -> DataFrame:
+    """Rows of one minute key from a table whose keys were derived from ``time`` in UTC.
+
+    The key names its hour, so only that hour's partition is read. Use
+    :func:`hitlog.operators.filters.bucket_rows` instead for tables whose keys
+    may disagree with ``time`` (a writer in a wrong zone).
+    """
+    start = datetime.strptime(bucket, "%Y-%m-%d-%H-%M")
+    rows = read_partitioned(spark, path, schema).where(hour_partitions(start, start + timedelta(minutes=1)))
+    return rows.where(F.col("time_bucket") == F.lit(bucket))

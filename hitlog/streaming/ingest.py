@@ -12,10 +12,12 @@ kept, so a record hours late simply lands in its own event-time partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitlog.functions.wire import parse_records
 from hitlog.plans.ingest import ingest_rows
-from hitlog.schema import PARTITION_COLUMNS
+from hitlog.schema import LOG_COLUMNS, PARTITION_COLUMNS
 
 # The trigger of the live ingest: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -44,3 +46,29 @@ def start_ingest(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def start_store_ingest(
+    records: DataFrame,
+    fmt: str,
+    options: dict[str, str],
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append parsed records to a key-value serving store, such as a Cassandra table.
+
+    ``fmt`` and ``options`` name the store's connector and table (for
+    Cassandra, ``org.apache.spark.sql.cassandra`` with ``keyspace`` and
+    ``table``); write throttling and consistency are connector options too.
+    Records without a time are left out here because such a store keys rows by
+    minute and time; the partitioned log table keeps them with their payload.
+    """
+    rows = parse_records(records).where(F.col("time").isNotNull()).select(*LOG_COLUMNS)
+    return (
+        rows.writeStream.format(fmt)
+        .outputMode("append")
+        .options(**options)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or LIVE_TRIGGER))
+        .start()
+    )

@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlog.functions.wire import parse_records
+from hitlog.operators.filters import time_range
+from hitlog.plans.dashboards import CHART_PANELS, stack_live_charts
 from hitlog.plans.ingest import read_log_table
+from hitlog.plans.reports import REVIEW_AS_OF
 from hitlog.schema import LOG_SCHEMA
 from hitlog.session import configure, scratch_path
-from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE
+from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store
 from hitlog.sources.topic import read_messages_text, record_file_stream
 from hitlog.streaming import running
 from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest
+from hitlog.streaming.live import start_live_refresh
 from hitlog.streaming.publish import start_publish_text
 
 STREAM_TOP_K = 10
@@ -94,3 +98,26 @@ def publish_logs_stream(
     ck = checkpoint or scratch_path(spark, "published-checkpoint")
     _finish(start_publish_text(stored_row_stream(spark, tables_dir), path, ck, DRAIN_TRIGGER))
     return read_messages_text(spark, path)
+
+
+def live_refresh(
+    spark: SparkSession, tables_dir: str, results: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Keep the live panels of the reviewed minute fresh from a stream over the stored log.
+
+    The clock is pinned to the reviewed instant so the refreshed minute is
+    reproducible; the chart panels are read back from their result tables and
+    stacked.
+    """
+    configure(spark)
+    out = results or scratch_path(spark, "live-panels")
+    ck = checkpoint or scratch_path(spark, "live-checkpoint")
+
+    def minute_rows(start, end):
+        return time_range(read_log_store(spark, tables_dir), start, end)
+
+    query = start_live_refresh(
+        stored_row_stream(spark, tables_dir), minute_rows, out, ck, clock=lambda: REVIEW_AS_OF, trigger=DRAIN_TRIGGER
+    )
+    _finish(query)
+    return stack_live_charts({name: spark.read.parquet(f"{out}/{name}") for name in CHART_PANELS})

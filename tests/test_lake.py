@@ -141,3 +141,12 @@ def test_wire_round_trip(spark, small_dir):
     ).first()
     dated_count = rows.where(F.col("time").isNotNull()).count()
     assert texts["referrer"] > 0 and texts["bucket"] == 0 and texts["wire_time"] == dated_count
+
+
+def test_read_bucket_reads_one_hour(spark, store, scratch):
+    path = f"{scratch}/lake"
+    lake.archive_rows(store, path)
+    rows = lake.read_bucket(spark, path, "2025-01-20-13-30")
+    assert [r["host"] for r in rows.collect()] == ["h3"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PushedFilters: [" in plan and "time_bucket" in plan

@@ -120,3 +120,38 @@ def test_publish_stream_writes_each_row_once(spark, scratch):
     published = [r["value"] for r in read_messages_text(spark, out).collect()]
     assert len(published) == 3
     assert all('"referrer"' not in v and '"time":"2025-01-20T14:07:01.000000+00:00"' in v for v in published)
+
+
+def test_live_refresh_equals_live_dashboard(spark, small_dir):
+    from hitlog.plans import reports
+    from hitlog.streaming import jobs
+
+    refreshed = jobs.live_refresh(spark, small_dir)
+    direct = reports.live_dashboard(spark, small_dir)
+    assert refreshed.columns == ["panel", "time", "time_minute", "label", "value"]
+    assert multiset(refreshed) == multiset(direct)
+    panels = Counter(r["panel"] for r in direct.collect())
+    assert set(panels) == {"latency_points", "requests_by_minute_method", "method_counts", "top_urls", "error_distribution"}
+
+
+def test_store_ingest_leaves_out_undated_records(spark, scratch):
+    from hitlog.streaming.ingest import start_store_ingest
+
+    configure(spark)
+    landing = f"{scratch}/landing"
+    deliver(spark, landing, "d1", list(enumerate(MESSAGES)))
+    stream = record_file_stream(spark, f"{landing}/*")
+    query = start_store_ingest(stream, "parquet", {"path": f"{scratch}/store"}, f"{scratch}/ck", DRAIN_TRIGGER)
+    query.awaitTermination()
+    stored = spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/store")
+    assert stored.columns == list(LOG_SCHEMA.fieldNames())
+    assert stored.count() == 6 and stored.where(F.col("time").isNull()).count() == 0
+
+
+def test_kafka_options():
+    from hitlog.sources.topic import kafka_sink_options, kafka_source_options
+
+    source = kafka_source_options("broker:9092", "web-access", max_offsets_per_trigger=50000)
+    assert source["subscribe"] == "web-access" and source["startingOffsets"] == "latest"
+    assert source["maxOffsetsPerTrigger"] == "50000"
+    assert kafka_sink_options("broker:9092", "web-access")["topic"] == "web-access"
