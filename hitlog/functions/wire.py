@@ -57,9 +57,8 @@ def wire_struct(text: Column) -> Column:
     return F.from_json(object_text(text), WIRE_SCHEMA, JSON_OPTIONS)
 
 
-def log_fields(wire: Column, text: Column) -> list[Column]:
-    """Typed log columns from a parsed wire struct, in stored order, plus ``raw``."""
-    time = iso_instant(wire["time"])
+def log_fields(wire: Column, text: Column, time: Column) -> list[Column]:
+    """Typed log columns from a parsed wire struct and its parsed time, in stored order, plus ``raw``."""
     return [
         wire["host"].alias("host"),
         time.alias("time"),
@@ -78,13 +77,23 @@ def log_fields(wire: Column, text: Column) -> list[Column]:
 def parse_records(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Parse topic records into typed log rows, keeping the record columns in ``keep``.
 
-    Works on a batch or a streaming DataFrame alike; the JSON is parsed once
-    per record and the whole transform is a single projection (no shuffle).
+    Works on a batch or a streaming DataFrame alike, with no shuffle. The
+    parsed struct and time come out of a one-element ``inline`` generator:
+    Catalyst cannot push a later filter (say, on ``time``) below a generator,
+    so the JSON is parsed once per record instead of once more for every
+    filter that reads a parsed field.
     """
     text = payload_text(F.col("value"))
     staged = records.select(*[F.col(c) for c in keep], text.alias("_text"))
     staged = staged.select(*keep, "_text", wire_struct(F.col("_text")).alias("_wire"))
-    return staged.select(*keep, *log_fields(F.col("_wire"), F.col("_text")))
+    parsed = F.struct(
+        *[F.col(c).alias(c) for c in keep],
+        F.col("_text").alias("_text"),
+        F.col("_wire").alias("_wire"),
+        iso_instant(F.col("_wire")["time"]).alias("_time"),
+    )
+    staged = staged.select(F.inline(F.array(parsed)))
+    return staged.select(*keep, *log_fields(F.col("_wire"), F.col("_text"), F.col("_time")))
 
 
 def encode_wire(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
+from hitlog.session import checkpoint_root
 
 MINUTES_PER_DAY = 1440
 
@@ -103,14 +104,16 @@ def latency_per_minute(rows: DataFrame) -> DataFrame:
 
     ``avg_latency`` skips NULL latencies and is NULL for a minute with no rows
     or only NULL latencies. Rows without a time are dropped; empty input gives
-    no rows. The spine's bounds come from the per-minute aggregate itself, so
-    the input is scanned once and the shuffle is reused by both branches.
+    no rows. The per-minute aggregate (one row per minute) is checkpointed and
+    feeds both the spine's bounds and the join, so the input is scanned once.
     """
     per_minute = (
         rows.where(F.col("time").isNotNull())
         .groupBy(floor_minute(F.col("time")).alias("time_minute"))
         .agg(F.avg("latency").alias("avg_latency"))
     )
+    checkpoint_root(rows.sparkSession)
+    per_minute = per_minute.checkpoint(eager=True)
     bounds = per_minute.agg(F.min("time_minute").alias("lo"), F.max("time_minute").alias("hi"))
     filled = minute_spine(bounds).join(per_minute, "time_minute", "left")
     return filled.select("time_minute", "avg_latency")

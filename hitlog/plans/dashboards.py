@@ -5,7 +5,9 @@ minute, gaps included), requests per minute and method, requests per method,
 the top URLs and requests per error status. Instead of five scans, the rows are
 grouped once with GROUPING SETS — one Expand, one partial aggregate per task,
 one shuffle — and each panel reads its own grouping set from that result. The
-shared aggregate's shuffle is reused by every panel.
+grouped result (one row per minute, minute and method, method, URL and error
+status: far smaller than the input) is checkpointed to the shared checkpoint
+folder, so the input is scanned once however many panels read it.
 
 Output rows: ``(panel, time_minute, label, value)``; ``time_minute`` is set only
 for the two per-minute panels and ``label`` is NULL for the latency panel.
@@ -20,6 +22,7 @@ from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
 from hitlog.operators import ranking, traffic
 from hitlog.operators.traffic import minute_spine
+from hitlog.session import checkpoint_root
 
 LATENCY_PANEL = "latency_per_minute"
 REQUESTS_PANEL = "requests_by_minute_method"
@@ -73,6 +76,8 @@ def history_panels(rows: DataFrame, top_k: int = 5) -> DataFrame:
         F.avg("latency").alias("avg_latency"),
         *[F.grouping(k).alias(f"g_{k}") for k in PANEL_KEYS],
     )
+    checkpoint_root(rows.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
 
     per_minute = _panel_rows(grouped, LATENCY_PANEL).select("time_minute", "avg_latency")
     bounds = per_minute.agg(F.min("time_minute").alias("lo"), F.max("time_minute").alias("hi"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import LAKE_SCHEMA, PARTITION_COLUMNS
+from hitlog.sources.tables import spread
 
 # Aim for files of about this size when compacting (Parquet bytes).
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -54,8 +55,13 @@ def read_partitioned(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> Data
 
 
 def archive_rows(rows: DataFrame, path: str) -> None:
-    """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``."""
-    write_partitioned(with_partitions(rows), path)
+    """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``.
+
+    Input read in fewer splits than task slots is first spread by hour, so
+    hours are written in parallel, one file each; larger inputs are written as
+    they are read.
+    """
+    write_partitioned(spread(with_partitions(rows), by=tuple(PARTITION_COLUMNS)), path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from hitlog.plans.ingest import read_log_table
 from hitlog.plans.reports import REVIEW_AS_OF
 from hitlog.schema import LOG_SCHEMA
 from hitlog.session import configure, scratch_path
-from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store
+from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store, spread
 from hitlog.sources.topic import read_messages_text, record_file_stream
 from hitlog.streaming import running
 from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest
@@ -59,8 +59,8 @@ def _running(spark: SparkSession, tables_dir: str, aggregate: running.RunningAgg
     configure(spark)
     store = scratch_path(spark, f"{label}-partials")
     ck = scratch_path(spark, f"{label}-checkpoint")
-    parsed = parse_records(record_stream(spark, tables_dir))
-    _finish(aggregate.start(parsed, store, ck, DRAIN_TRIGGER))
+    records = record_stream(spark, tables_dir)
+    _finish(aggregate.start(records, store, ck, DRAIN_TRIGGER, per_batch=lambda batch: parse_records(spread(batch))))
     return aggregate.result(spark, store)
 
 

@@ -57,24 +57,29 @@ class RunningAggregate:
 
     def start(
         self,
-        parsed: DataFrame,
+        stream: DataFrame,
         store: str,
         checkpoint: str,
         trigger: dict | None = None,
+        per_batch: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Start maintaining partials in ``store`` from a streaming DataFrame of parsed rows.
+        """Start maintaining partials in ``store`` from a stream of log rows.
 
-        An empty seed partial (``batch=-1``, left alone if present) makes the
-        result readable before the first batch completes.
+        ``per_batch`` turns each micro-batch into log rows first (for example
+        parsing raw records); it runs on the batch as an ordinary DataFrame, so
+        it may use batch-only steps such as spreading a small batch over the
+        cluster. An empty seed partial (``batch=-1``, left alone if present)
+        makes the result readable before the first batch completes.
         """
-        seed = parsed.sparkSession.createDataFrame([], self.schema)
+        seed = stream.sparkSession.createDataFrame([], self.schema)
         seed.write.mode("ignore").parquet(f"{store}/batch=-1")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.partial(batch).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+            rows = per_batch(batch) if per_batch else batch
+            self.partial(rows).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
 
         return (
-            parsed.writeStream.foreachBatch(write_batch)
+            stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or LIVE_TRIGGER))
             .start()
