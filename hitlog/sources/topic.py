@@ -18,11 +18,17 @@ def kafka_source_options(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
-    """Options for reading one topic. A first run without a checkpoint starts at the newest offsets;
-    a restarted query resumes from its checkpoint instead. ``max_offsets_per_trigger`` caps a
-    micro-batch so a backlog is drained in bounded steps."""
+    """Options for reading one topic.
+
+    A first run without a checkpoint starts at the newest offsets; a restarted
+    query resumes from its checkpoint instead. ``max_offsets_per_trigger`` caps
+    a micro-batch so a backlog is drained in bounded steps, and
+    ``min_partitions`` splits large topic partitions over more tasks, so that
+    parsing is not limited to one task per topic partition.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -31,6 +37,8 @@ def kafka_source_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra or {})
     return options
 

@@ -151,7 +151,7 @@ def test_store_ingest_leaves_out_undated_records(spark, scratch):
 def test_kafka_options():
     from hitlog.sources.topic import kafka_sink_options, kafka_source_options
 
-    source = kafka_source_options("broker:9092", "web-access", max_offsets_per_trigger=50000)
+    source = kafka_source_options("broker:9092", "web-access", max_offsets_per_trigger=50000, min_partitions=64)
     assert source["subscribe"] == "web-access" and source["startingOffsets"] == "latest"
-    assert source["maxOffsetsPerTrigger"] == "50000"
+    assert source["maxOffsetsPerTrigger"] == "50000" and source["minPartitions"] == "64"
     assert kafka_sink_options("broker:9092", "web-access")["topic"] == "web-access"
