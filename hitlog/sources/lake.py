@@ -95,20 +95,27 @@ def read_lake_range(spark: SparkSession, path: str, start: datetime | str, end:
     return time_range(read_lake(spark, path).where(hour_partitions(start, end)), start, end)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the Parquet files under ``path`` (file listing only; contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .agg(F.sum("length").alias("bytes"))
-    )
-    total = listing.first()["bytes"]
+def folder_bytes(spark: SparkSession, path: str, partitions: Column | None = None) -> int:
+    """Total size of the Parquet files under ``path``, optionally only in matching partitions.
+
+    Only the file listing is read (the file contents are pruned away); the
+    partition predicate prunes the listing the same way it prunes a scan.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    if partitions is not None:
+        listing = listing.where(partitions)
+    total = listing.agg(F.sum("length").alias("bytes")).first()["bytes"]
     return int(total or 0)
 
 
-def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+) -> None:
     """Write a compact copy of a lake folder to a new folder, same rows and partitioning.
 
     The source (and any stream-sink metadata in it) is only read. The copy is
@@ -116,9 +123,16 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     tasks: each task writes a contiguous slice, so a partition gets few files,
     a hot hour is split across tasks instead of landing in one, and rows inside
     a file are in time order (tight min/max statistics for time filters).
+    With ``start`` and ``end`` only the hour partitions overlapping that range
+    are compacted (whole partitions, so no row is cut off), which is how a
+    large lake is compacted a day at a time.
     """
-    tasks = max(1, math.ceil(folder_bytes(spark, source) / target_file_bytes))
     rows = read_lake(spark, source)
+    chosen = None
+    if start is not None and end is not None:
+        chosen = hour_partitions(start, end)
+        rows = rows.where(chosen)
+    tasks = max(1, math.ceil(folder_bytes(spark, source, chosen) / target_file_bytes))
     ordered = rows.repartitionByRange(tasks, *PARTITION_COLUMNS, "time").sortWithinPartitions(
         *PARTITION_COLUMNS, "time"
     )

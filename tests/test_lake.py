@@ -150,3 +150,12 @@ def test_read_bucket_reads_one_hour(spark, store, scratch):
     assert [r["host"] for r in rows.collect()] == ["h3"]
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PushedFilters: [" in plan and "time_bucket" in plan
+
+
+def test_compaction_of_one_day(spark, store, scratch):
+    path, target = f"{scratch}/lake", f"{scratch}/day"
+    lake.archive_rows(store, path)
+    lake.compact(spark, path, target, start="2025-01-20T00:00:00Z", end="2025-01-21T00:00:00Z")
+    assert sorted(r["host"] for r in lake.read_lake(spark, target).collect()) == ["h2", "h3"]
+    assert lake.folder_bytes(spark, path, lake.hour_partitions("2025-01-20T00:00:00Z", "2025-01-21T00:00:00Z")) > 0
+    assert lake.folder_bytes(spark, path) > lake.folder_bytes(spark, target)
