@@ -32,8 +32,17 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Start appending parsed records from a streaming source to the log table."""
+    """Start appending parsed records from a streaming source to the log table.
+
+    ``spread_to`` hash-spreads each micro-batch by (partition, offset) over that
+    many tasks before parsing. It is meant for sources that deliver a batch in
+    few large splits (one big file); a Kafka source is split by its topic
+    partitions and ``minPartitions`` instead, with no extra shuffle.
+    """
+    if spread_to:
+        records = records.repartition(spread_to, "partition", "offset")
     writer = (
         ingest_rows(records)
         .writeStream.format("parquet")

@@ -51,7 +51,8 @@ def ingest_stream(
     configure(spark)
     path = table_path or scratch_path(spark, "stream-table")
     ck = checkpoint or scratch_path(spark, "stream-checkpoint")
-    _finish(start_ingest(record_stream(spark, tables_dir), path, ck, DRAIN_TRIGGER))
+    slots = spark.sparkContext.defaultParallelism
+    _finish(start_ingest(record_stream(spark, tables_dir), path, ck, DRAIN_TRIGGER, spread_to=slots))
     return read_log_table(spark, path)
 
 
