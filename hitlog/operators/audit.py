@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitlog.functions.numbers import integer_text
 from hitlog.functions.timeparse import floor_minute, iso_instant, minute_bucket
-from hitlog.functions.wire import object_text, payload_text, wire_struct
-from hitlog.schema import LOG_COLUMNS
+from hitlog.functions.wire import JSON_OPTIONS, object_text, payload_text
+from hitlog.schema import LOG_COLUMNS, WIRE_SCHEMA
 
 # Payload defects counted by :func:`payload_defect_counts`, in report order.
 DEFECTS = ["not_object", "no_time", "bad_bytes", "bad_latency", "bad_response"]
 
 MICROS_PER_SECOND = 1_000_000
 
+# Wire fields plus a column that receives the payload when a field cannot be read.
+CORRUPT = "_corrupt_record"
+CHECKED_SCHEMA = T.StructType(WIRE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+CHECKED_OPTIONS = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
+
 
 def bucket_mismatch_rows(rows: DataFrame) -> DataFrame:
     """Rows whose stored minute key is missing or differs from the UTC minute of ``time``.
@@ -62,21 +68,22 @@ def payload_defect_counts(records: DataFrame) -> DataFrame:
 
     One pass: every record yields five flags, summed in a single global
     aggregate (partial sums per task, one row at the end), then unpivoted.
+    The wire fields are read with a corrupt-record column; as every field but
+    ``latency`` is read as text, on a well-formed object that column is set
+    only when ``latency`` is present, not null and not a JSON integer.
     """
     text = payload_text(F.col("value"))
     staged = records.select(text.alias("_text")).select(
-        "_text",
-        wire_struct(F.col("_text")).alias("_wire"),
+        F.from_json(object_text(F.col("_text")), CHECKED_SCHEMA, CHECKED_OPTIONS).alias("_wire"),
         F.json_object_keys(object_text(F.col("_text"))).alias("_keys"),
     )
     wire = F.col("_wire")
     is_object = F.col("_keys").isNotNull()
-    latency_given = F.get_json_object(F.col("_text"), "$.latency").isNotNull()
     flags = {
         "not_object": ~is_object,
         "no_time": is_object & iso_instant(wire["time"]).isNull(),
         "bad_bytes": is_object & wire["bytes"].isNotNull() & integer_text(wire["bytes"]).isNull(),
-        "bad_latency": is_object & latency_given & wire["latency"].isNull(),
+        "bad_latency": is_object & wire[CORRUPT].isNotNull(),
         "bad_response": is_object & integer_text(wire["response"]).isNull(),
     }
     totals = staged.agg(
