@@ -95,16 +95,20 @@ def read_lake_range(spark: SparkSession, path: str, start: datetime | str, end:
     return time_range(read_lake(spark, path).where(hour_partitions(start, end)), start, end)
 
 
-def folder_bytes(spark: SparkSession, path: str, partitions: Column | None = None) -> int:
-    """Total size of the Parquet files under ``path``, optionally only in matching partitions.
+def file_listing(spark: SparkSession, path: str, partitions: Column | None = None) -> DataFrame:
+    """The Parquet files under ``path`` with their partition values and ``length``.
 
-    Only the file listing is read (the file contents are pruned away); the
-    partition predicate prunes the listing the same way it prunes a scan.
+    Only the listing is read (file contents are pruned away), and a stream
+    sink's commit log is honoured, so uncommitted files are not counted. The
+    partition predicate prunes the listing as it would prune a scan.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    if partitions is not None:
-        listing = listing.where(partitions)
-    total = listing.agg(F.sum("length").alias("bytes")).first()["bytes"]
+    return listing.where(partitions) if partitions is not None else listing
+
+
+def folder_bytes(spark: SparkSession, path: str, partitions: Column | None = None) -> int:
+    """Total size of the Parquet files under ``path``, optionally only in matching partitions."""
+    total = file_listing(spark, path, partitions).agg(F.sum("length").alias("bytes")).first()["bytes"]
     return int(total or 0)
 
 
@@ -118,25 +122,38 @@ def compact(
 ) -> None:
     """Write a compact copy of a lake folder to a new folder, same rows and partitioning.
 
-    The source (and any stream-sink metadata in it) is only read. The copy is
-    range-partitioned by (date, hour, time) into about ``size / target_file_bytes``
-    tasks: each task writes a contiguous slice, so a partition gets few files,
-    a hot hour is split across tasks instead of landing in one, and rows inside
-    a file are in time order (tight min/max statistics for time filters).
+    The source (and any stream-sink metadata in it) is only read. Each hour
+    partition is cut into ``ceil(size / target_file_bytes)`` pieces, sized from
+    the file listing: rows are hash-assigned to a piece and repartitioned by
+    (date, hour, piece), so a partition gets about one file per piece, a hot
+    hour is spread over as many tasks as it has pieces, and no sampling pass
+    over the data is needed. Rows inside a file are sorted by time (tight
+    min/max statistics for time filters). The piece table has one row per
+    hour partition, so broadcasting it is bounded by the lake's time span.
     With ``start`` and ``end`` only the hour partitions overlapping that range
-    are compacted (whole partitions, so no row is cut off), which is how a
-    large lake is compacted a day at a time.
+    are compacted (whole partitions, no row is cut off), which is how a large
+    lake is compacted a day at a time.
     """
+    chosen = hour_partitions(start, end) if start is not None and end is not None else None
+    pieces = (
+        file_listing(spark, source, chosen)
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_file_bytes))).alias("_pieces"))
+    )
+    tasks = int(pieces.agg(F.sum("_pieces")).first()[0] or 1)
     rows = read_lake(spark, source)
-    chosen = None
-    if start is not None and end is not None:
-        chosen = hour_partitions(start, end)
+    if chosen is not None:
         rows = rows.where(chosen)
-    tasks = max(1, math.ceil(folder_bytes(spark, source, chosen) / target_file_bytes))
-    ordered = rows.repartitionByRange(tasks, *PARTITION_COLUMNS, "time").sortWithinPartitions(
+    keyed = rows.join(
+        F.broadcast(pieces.withColumnsRenamed({c: f"_{c}" for c in PARTITION_COLUMNS})),
+        [rows[c].eqNullSafe(F.col(f"_{c}")) for c in PARTITION_COLUMNS],
+    )
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_pieces"))
+    spread_rows = keyed.select(*rows.columns, piece.alias("_piece"))
+    ordered = spread_rows.repartition(tasks, *PARTITION_COLUMNS, "_piece").sortWithinPartitions(
         *PARTITION_COLUMNS, "time"
     )
-    ordered.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    ordered.drop("_piece").write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(target)
 
 
 def archive_records(records: DataFrame, path: str) -> None:
