@@ -155,3 +155,19 @@ def test_kafka_options():
     assert source["subscribe"] == "web-access" and source["startingOffsets"] == "latest"
     assert source["maxOffsetsPerTrigger"] == "50000" and source["minPartitions"] == "64"
     assert kafka_sink_options("broker:9092", "web-access")["topic"] == "web-access"
+
+
+def test_compacted_partials_give_the_same_result(spark, scratch):
+    configure(spark)
+    landing, store, ck = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck"
+    aggregate = running.error_distribution()
+    for i, part in enumerate((MESSAGES[:3], MESSAGES[3:6], MESSAGES[6:])):
+        deliver(spark, landing, f"d{i}", [(MESSAGES.index(m), m) for m in part])
+        parsed = parse_records(record_file_stream(spark, f"{landing}/*"))
+        aggregate.start(parsed, store, ck, DRAIN_TRIGGER).awaitTermination()
+    before = multiset(aggregate.result(spark, store))
+    compacted = f"{scratch}/compacted"
+    running.compact_partials(spark, aggregate, store, compacted)
+    assert multiset(aggregate.result(spark, compacted)) == before
+    assert before == Counter({("404", 1, 0.25): 1, ("400", 1, 0.25): 1, ("500", 2, 0.5): 1})
+    assert len(os.listdir(compacted)) == 1
