@@ -40,18 +40,23 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also used for ``DataFrame.checkpoint``.
 
-    A local-mode session without the setting gets a new private folder, which
-    is also registered as its checkpoint directory. A cluster session without
-    it is an error: a machine-local folder is not visible to other executors.
+    A setting made after the session started is registered with the context
+    so that checkpoints land there too. A local-mode session without the
+    setting gets a new private folder. A cluster session without it is an
+    error: a machine-local folder is not visible to other executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = context.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "
