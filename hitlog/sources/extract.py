@@ -28,12 +28,16 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV extract files with a header row, every column declared as text.
 
     Nothing is inferred: a status code stays text and the time keeps its
-    microseconds until :func:`type_extract` parses it.
+    microseconds until :func:`type_extract` parses it. Fields are quoted the
+    usual way (a quote inside a quoted field is doubled), as user agents and
+    URLs often hold commas and quotes.
     """
     return (
         spark.read.schema(EXTRACT_TEXT_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("multiLine", False)
         .csv(path)
     )
@@ -56,6 +60,8 @@ def write_extract_csv(rows: DataFrame, path: str) -> None:
         rows.select(*LOG_COLUMNS)
         .write.mode("errorifexists")
         .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("timestampFormat", EXTRACT_TIME_FORMAT)
         .csv(path)
     )

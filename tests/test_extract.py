@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime, timezone
 
 import pytest
@@ -68,3 +69,16 @@ def test_csv_round_trip_keeps_microseconds(spark, scratch):
     row = loaded.first()
     assert t_utc(row["time"]) == utc(2025, 1, 23, 21, 0, 0, 123456)
     assert row["bytes"] == 7 and row["latency"] == 80.0 and row["response"] == "404"
+
+
+def test_csv_keeps_commas_and_quotes(spark, scratch):
+    configure(spark)
+    ua = 'Mozilla/5.0 (X11; Linux x86_64) AppleWebKit/537.36 (KHTML, like Gecko) "quoted"'
+    url = '/search?q=a,b&x="y"'
+    text = spark.createDataFrame([("h", LINES[0][0], "k", "GET", url, "200", "7", "-", ua, "80")], EXTRACT_TEXT_SCHEMA)
+    path = f"{scratch}/quoted"
+    write_extract_csv(type_extract(text), path)
+    with open(glob.glob(f"{path}/*.csv")[0], encoding="utf-8") as fh:
+        assert '""quoted""' in fh.read()
+    row = type_extract(read_extract_csv(spark, path)).first()
+    assert row["useragent"] == ua and row["url"] == url
