@@ -78,7 +78,7 @@ def test_csv_keeps_commas_and_quotes(spark, scratch):
     text = spark.createDataFrame([("h", LINES[0][0], "k", "GET", url, "200", "7", "-", ua, "80")], EXTRACT_TEXT_SCHEMA)
     path = f"{scratch}/quoted"
     write_extract_csv(type_extract(text), path)
-    with open(glob.glob(f"{path}/*.csv")[0], encoding="utf-8") as fh:
-        assert '""quoted""' in fh.read()
+    written = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{path}/*.csv"))
+    assert '""quoted""' in written
     row = type_extract(read_extract_csv(spark, path)).first()
     assert row["useragent"] == ua and row["url"] == url
