@@ -10,8 +10,13 @@ replayed after a failure rewrites its own folder, so nothing is counted twice.
 
 The current result is a batch aggregate over the partials (sums of counts and
 of latency totals), which is exact and cheap: partials hold one row per key per
-batch, not one per record. :func:`compact_partials` folds them into a single
-snapshot in a new folder when they accumulate.
+batch, not one per record.
+
+Partials accumulate one folder per micro-batch. To fold them, stop the query,
+write a snapshot into a new store with :func:`compact_partials`, and restart
+the query on the same checkpoint with the new store: batch ids continue after
+the snapshot, so nothing is counted twice or lost, and the old store is no
+longer read.
 """
 
 from __future__ import annotations
@@ -97,7 +102,11 @@ class RunningAggregate:
 
 
 def compact_partials(spark: SparkSession, aggregate: RunningAggregate, store: str, target: str) -> None:
-    """Fold all partials of ``store`` into one snapshot partial written to a new ``target`` store."""
+    """Fold all partials of ``store`` into one snapshot partial written to a new ``target`` store.
+
+    Run it while the query is stopped; restart the query on its checkpoint
+    with ``target`` as the store.
+    """
     aggregate.totals(spark, store).write.mode("errorifexists").parquet(f"{target}/batch=-1")
 
 

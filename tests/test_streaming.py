@@ -171,3 +171,10 @@ def test_compacted_partials_give_the_same_result(spark, scratch):
     assert multiset(aggregate.result(spark, compacted)) == before
     assert before == Counter({("404", 1, 0.25): 1, ("400", 1, 0.25): 1, ("500", 2, 0.5): 1})
     assert len(os.listdir(compacted)) == 1
+
+    # Restarted on the same checkpoint with the compacted store, the stream continues from there.
+    deliver(spark, landing, "d9", [(20, MESSAGES[2]), (21, MESSAGES[4])])
+    parsed = parse_records(record_file_stream(spark, f"{landing}/*"))
+    aggregate.start(parsed, compacted, ck, DRAIN_TRIGGER).awaitTermination()
+    after = multiset(aggregate.result(spark, compacted))
+    assert after == Counter({("404", 1, 1 / 6): 1, ("400", 2, 2 / 6): 1, ("500", 3, 3 / 6): 1})
