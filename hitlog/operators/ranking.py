@@ -58,8 +58,13 @@ def numbered(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFr
 
 
 def newest_first(rows: DataFrame) -> DataFrame:
-    """All rows numbered by :func:`newest_first_order` as ``rank`` (BIGINT), newest first."""
-    return numbered(rows, newest_first_order()).orderBy("rank")
+    """All rows numbered by :func:`newest_first_order` as ``rank`` (BIGINT), newest first.
+
+    The numbered partitions already hold consecutive rank ranges in partition
+    order, so sorting within each partition yields the global order without a
+    second shuffle.
+    """
+    return numbered(rows, newest_first_order()).sortWithinPartitions("rank")
 
 
 def most_recent(rows: DataFrame, n: int) -> DataFrame:
