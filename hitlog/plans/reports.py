@@ -22,7 +22,7 @@ from hitlog.functions.wire import parse_records
 from hitlog.operators import audit, filters, ranking, traffic
 from hitlog.plans.dashboards import history_panels, live_panels, stack_live_charts
 from hitlog.session import configure
-from hitlog.sources.extract import type_extract
+from hitlog.sources.extract import extract_since, type_extract
 from hitlog.sources.tables import read_log_extract_text, read_log_messages, read_log_store, spread
 
 HISTORY_CUTOFF = "2025-01-23T21:00:00+00:00"
@@ -56,7 +56,7 @@ def extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_since_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed extract rows at or after the history cutoff."""
-    return filters.since_cutoff(_extract(spark, tables_dir), HISTORY_CUTOFF)
+    return extract_since(read_log_extract_text(configure(spark), tables_dir), HISTORY_CUTOFF)
 
 
 def history_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:

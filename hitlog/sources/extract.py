@@ -13,11 +13,14 @@ An extract holds the stored columns as text. Typing rules:
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.numbers import blank_to_null, decimal_text, whole_number_text
-from hitlog.functions.timeparse import iso_instant
+from hitlog.functions.timeparse import as_utc, iso_instant
+from hitlog.operators.filters import since_cutoff
 from hitlog.schema import EXTRACT_TEXT_SCHEMA, LOG_COLUMNS
 
 # Timestamp format for writing an extract without losing microseconds.
@@ -54,6 +57,27 @@ def type_extract(text_rows: DataFrame) -> DataFrame:
     return text_rows.select(*[typed.get(c, cols[c]).alias(c) for c in LOG_COLUMNS])
 
 
+def time_text_floor(cutoff: datetime | str) -> str:
+    """The smallest ``yyyy-MM-dd`` prefix that time text at or after ``cutoff`` can have.
+
+    Text carries its own offset, at most 18 hours from UTC, so its local date is
+    never earlier than the day before the cutoff's UTC date.
+    """
+    return (as_utc(cutoff) - timedelta(days=1)).strftime("%Y-%m-%d")
+
+
+def extract_since(text_rows: DataFrame, cutoff: datetime | str) -> DataFrame:
+    """Typed extract rows with ``time >= cutoff``.
+
+    The exact test needs the parsed instant, which a scan cannot evaluate, so a
+    conservative bound on the time text comes first: it is a plain string
+    comparison that reaches the Parquet scan and skips row groups of older
+    text. Rows it keeps are then typed and filtered exactly.
+    """
+    bounded = text_rows.where(F.col("time") >= F.lit(time_text_floor(cutoff)))
+    return since_cutoff(type_extract(bounded), cutoff)
+
+
 def write_extract_csv(rows: DataFrame, path: str) -> None:
     """Write typed log rows as a CSV extract with a header, keeping microseconds."""
     (

@@ -82,3 +82,24 @@ def test_csv_keeps_commas_and_quotes(spark, scratch):
     assert '""quoted""' in written
     row = type_extract(read_extract_csv(spark, path)).first()
     assert row["useragent"] == ua and row["url"] == url
+
+
+def test_cutoff_with_extreme_offsets(spark):
+    from hitlog.sources.extract import extract_since
+
+    configure(spark)
+    times = [
+        "2025-01-23T09:00:00-12:00",
+        "2025-01-24T10:59:59+14:00",
+        "2025-01-24T11:00:00+14:00",
+        "2025-01-23T03:00:00-18:00",
+        "2025-01-22T03:00:00-18:00",
+        "2025-01-23 20:59:59.999999",
+        "2025-01-23 21:00:00",
+        "NaT",
+        "",
+        None,
+    ]
+    text = spark.createDataFrame([(f"h{i}", t, None, "GET", "/", "200", "1", "-", "ua", "1") for i, t in enumerate(times)], EXTRACT_TEXT_SCHEMA)
+    kept = sorted(r["host"] for r in extract_since(text, "2025-01-23T21:00:00Z").collect())
+    assert kept == ["h0", "h2", "h3", "h6"]
