@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.timeparse import floor_minute, minute_start
 from hitlog.plans.dashboards import live_panels
+from hitlog.sources.lake import read_lake_range
 from hitlog.streaming.ingest import LIVE_TRIGGER
 
 BUCKET_TEXT = "%Y-%m-%d-%H-%M"
@@ -31,6 +32,14 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def log_table_minutes(spark: SparkSession, table_path: str) -> Callable[[datetime, datetime], DataFrame]:
+    """A ``read_rows`` for :func:`start_live_refresh` over the partitioned log table.
+
+    Each refresh reads only the hour partition holding the minute.
+    """
+    return lambda start, end: read_lake_range(spark, table_path, start, end)
+
+
 def refresh_panels(
     read_rows: Callable[[datetime, datetime], DataFrame],
     results: str,

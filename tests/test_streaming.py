@@ -178,3 +178,23 @@ def test_compacted_partials_give_the_same_result(spark, scratch):
     aggregate.start(parsed, compacted, ck, DRAIN_TRIGGER).awaitTermination()
     after = multiset(aggregate.result(spark, compacted))
     assert after == Counter({("404", 1, 1 / 6): 1, ("400", 2, 2 / 6): 1, ("500", 3, 3 / 6): 1})
+
+
+def test_live_refresh_from_the_ingest_table(spark, scratch):
+    from hitlog.plans.dashboards import CHART_PANELS, live_panels, stack_live_charts
+    from hitlog.streaming.live import log_table_minutes, start_live_refresh
+
+    configure(spark)
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    deliver(spark, landing, "d1", list(enumerate(MESSAGES)))
+    start_ingest(record_file_stream(spark, f"{landing}/*"), table, ck, DRAIN_TRIGGER).awaitTermination()
+
+    results = f"{scratch}/panels"
+    changes = spark.readStream.schema(read_log_table(spark, table).schema).parquet(table)
+    reader = log_table_minutes(spark, table)
+    query = start_live_refresh(changes, reader, results, f"{scratch}/ck2", clock=lambda: "2025-01-23T21:00:30Z", trigger=DRAIN_TRIGGER)
+    query.awaitTermination()
+    refreshed = stack_live_charts({name: spark.read.parquet(f"{results}/{name}") for name in CHART_PANELS})
+    direct = stack_live_charts(live_panels(reader(datetime(2025, 1, 23, 21, 0), datetime(2025, 1, 23, 21, 1))))
+    assert multiset(refreshed) == multiset(direct)
+    assert refreshed.where("panel = 'method_counts'").count() == 2
