@@ -44,6 +44,16 @@ def read_log_extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 RECORD_KEY = ("partition", "offset")
 
 
+def task_slots(rows: DataFrame) -> int:
+    """Task slots of the cluster running ``rows``."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def few_splits(rows: DataFrame, min_partitions: int | None = None) -> bool:
+    """True when a scan yields fewer splits than the cluster has task slots."""
+    return rows.rdd.getNumPartitions() < (min_partitions or task_slots(rows))
+
+
 def spread(rows: DataFrame, by: tuple[str, ...] = RECORD_KEY, min_partitions: int | None = None) -> DataFrame:
     """Hash-spread rows over the cluster when the scan yields fewer splits than task slots.
 
@@ -53,7 +63,6 @@ def spread(rows: DataFrame, by: tuple[str, ...] = RECORD_KEY, min_partitions: in
     round-robin repartition, needs no sort to stay deterministic on retry.
     Large inputs already arrive in many splits and pass through unchanged.
     """
-    want = min_partitions or rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= want:
+    if not few_splits(rows, min_partitions):
         return rows
-    return rows.repartition(want, *by)
+    return rows.repartition(min_partitions or task_slots(rows), *by)

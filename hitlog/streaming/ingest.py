@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hitlog.functions.wire import parse_records
 from hitlog.plans.ingest import ingest_rows
 from hitlog.schema import LOG_COLUMNS, PARTITION_COLUMNS
+from hitlog.sources.tables import RECORD_KEY
 
 # The trigger of the live ingest: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -37,15 +38,18 @@ def start_ingest(
     """Start appending parsed records from a streaming source to the log table.
 
     ``spread_to`` hash-spreads each micro-batch by (partition, offset) over that
-    many tasks before parsing. It is meant for sources that deliver a batch in
-    few large splits (one big file); a Kafka source is split by its topic
+    many tasks before parsing, then groups the parsed rows by hour so each
+    hour is written as one file. It is meant for sources that deliver a batch
+    in few large splits (one big file); a Kafka source is split by its topic
     partitions and ``minPartitions`` instead, with no extra shuffle.
     """
     if spread_to:
-        records = records.repartition(spread_to, "partition", "offset")
+        parsed = ingest_rows(records.repartition(spread_to, *RECORD_KEY))
+        rows = parsed.repartition(spread_to, *PARTITION_COLUMNS)
+    else:
+        rows = ingest_rows(records)
     writer = (
-        ingest_rows(records)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .option("path", table_path)
