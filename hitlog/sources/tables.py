@@ -12,6 +12,8 @@ inferred from the data.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlog.schema import EXTRACT_TEXT_SCHEMA, LOG_SCHEMA, RECORD_SCHEMA
@@ -26,6 +28,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds table ``name``: ``(folder, file-name filter)``.
+
+    A table stored as a directory of part files is streamed from that
+    directory. A stream cannot read a single file, so a table stored as one
+    local file is streamed from its folder with a filter on its file name.
+    """
+    path = table_path(tables_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return tables_dir.rstrip("/"), f"{name}.parquet"
+    return path, None
+
+
 def read_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored log rows, the ten log columns."""
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(tables_dir, LOG_STORE))

@@ -19,7 +19,7 @@ from hitlog.plans.ingest import read_log_table
 from hitlog.plans.reports import REVIEW_AS_OF
 from hitlog.schema import LOG_SCHEMA
 from hitlog.session import configure, scratch_path
-from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store, spread
+from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store, spread, stream_location
 from hitlog.sources.topic import read_messages_text, record_file_stream
 from hitlog.streaming import running
 from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest
@@ -31,13 +31,17 @@ STREAM_TOP_K = 10
 
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record dump of a tables folder as a stream of topic records."""
-    return record_file_stream(spark, tables_dir, glob=f"{LOG_MESSAGES}.parquet")
+    folder, glob = stream_location(tables_dir, LOG_MESSAGES)
+    return record_file_stream(spark, folder, glob=glob)
 
 
 def stored_row_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log rows of a tables folder as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", f"{LOG_STORE}.parquet")
-    return reader.parquet(tables_dir)
+    folder, glob = stream_location(tables_dir, LOG_STORE)
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder)
 
 
 def _finish(query) -> None:

@@ -198,3 +198,13 @@ def test_live_refresh_from_the_ingest_table(spark, scratch):
     direct = stack_live_charts(live_panels(reader(datetime(2025, 1, 23, 21, 0), datetime(2025, 1, 23, 21, 1))))
     assert multiset(refreshed) == multiset(direct)
     assert refreshed.where("panel = 'method_counts'").count() == 2
+
+
+def test_stream_location_for_files_and_directories(tmp_path):
+    from hitlog.sources.tables import stream_location
+
+    (tmp_path / "log_messages.parquet").write_bytes(b"")
+    (tmp_path / "log_store.parquet").mkdir()
+    assert stream_location(str(tmp_path), "log_messages") == (str(tmp_path), "log_messages.parquet")
+    assert stream_location(str(tmp_path), "log_store") == (f"{tmp_path}/log_store.parquet", None)
+    assert stream_location("s3a://bucket/logs/", "log_store") == ("s3a://bucket/logs/log_store.parquet", None)
