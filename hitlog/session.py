@@ -17,10 +17,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
+# Largest row count a small side may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 200_000
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the log jobs depend on and return the same session.
@@ -39,6 +43,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def broadcast_if_small(side: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` marked for broadcast when its known row count is within ``limit``.
+
+    Beyond the limit it is returned unmarked, so the join falls back to a
+    shuffle join (or whatever the optimizer picks from its size estimate).
+    """
+    return F.broadcast(side) if rows <= limit else side
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also used for ``DataFrame.checkpoint``.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import LAKE_SCHEMA, PARTITION_COLUMNS
+from hitlog.session import broadcast_if_small
 from hitlog.sources.tables import spread
 
 # Aim for files of about this size when compacting (Parquet bytes).
@@ -129,7 +130,7 @@ def compact(
     hour is spread over as many tasks as it has pieces, and no sampling pass
     over the data is needed. Rows inside a file are sorted by time (tight
     min/max statistics for time filters). The piece table has one row per
-    hour partition, so broadcasting it is bounded by the lake's time span.
+    hour partition; it is broadcast when that count is within the limit.
     With ``start`` and ``end`` only the hour partitions overlapping that range
     are compacted (whole partitions, no row is cut off), which is how a large
     lake is compacted a day at a time.
@@ -140,12 +141,14 @@ def compact(
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_file_bytes))).alias("_pieces"))
     )
-    tasks = int(pieces.agg(F.sum("_pieces")).first()[0] or 1)
+    totals = pieces.agg(F.sum("_pieces").alias("tasks"), F.count(F.lit(1)).alias("partitions")).first()
+    tasks = int(totals["tasks"] or 1)
     rows = read_lake(spark, source)
     if chosen is not None:
         rows = rows.where(chosen)
+    renamed = pieces.withColumnsRenamed({c: f"_{c}" for c in PARTITION_COLUMNS})
     keyed = rows.join(
-        F.broadcast(pieces.withColumnsRenamed({c: f"_{c}" for c in PARTITION_COLUMNS})),
+        broadcast_if_small(renamed, int(totals["partitions"])),
         [rows[c].eqNullSafe(F.col(f"_{c}")) for c in PARTITION_COLUMNS],
     )
     piece = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_pieces"))

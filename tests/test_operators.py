@@ -165,3 +165,13 @@ def test_no_python_in_report_plans(logs):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_broadcast_only_within_the_limit(logs):
+    from hitlog.session import broadcast_if_small
+
+    small = broadcast_if_small(logs.select("host").distinct(), rows=3, limit=10)
+    large = broadcast_if_small(logs.select("host").distinct(), rows=30, limit=10)
+    joined_small = logs.join(small, "host")._jdf.queryExecution().optimizedPlan().toString()
+    joined_large = logs.join(large, "host")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in joined_small.lower() and "broadcast" not in joined_large.lower()
