@@ -15,9 +15,6 @@ from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
 from hitlog.session import checkpoint_root
 
-MINUTES_PER_DAY = 1440
-
-
 def interval(text: str) -> Column:
     """An interval literal such as ``1 MINUTE``."""
     return F.expr(f"INTERVAL {text}")
@@ -91,7 +88,7 @@ def minute_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame
         F.col(lo),
         F.col(hi),
     )
-    day_end = F.col("day") + interval(f"{MINUTES_PER_DAY - 1} MINUTES")
+    day_end = F.col("day") + interval("1 DAY") - interval("1 MINUTE")
     return days.repartition("day").select(
         F.explode(
             F.sequence(F.greatest("day", F.col(lo)), F.least(day_end, F.col(hi)), interval("1 MINUTE"))

@@ -175,3 +175,15 @@ def test_broadcast_only_within_the_limit(logs):
     joined_small = logs.join(small, "host")._jdf.queryExecution().optimizedPlan().toString()
     joined_large = logs.join(large, "host")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in joined_small.lower() and "broadcast" not in joined_large.lower()
+
+
+def test_latency_spine_covers_a_long_local_day(spark):
+    configure(spark)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2024-11-03 has 25 hours in New York; the spine must still have no gap.
+        edges = [row(utc(2024, 11, 3, 4, 0)), row(utc(2024, 11, 4, 4, 59))]
+        minutes = traffic.latency_per_minute(spark.createDataFrame(edges, LOG_SCHEMA)).collect()
+        assert len(minutes) == 25 * 60
+    finally:
+        configure(spark)
