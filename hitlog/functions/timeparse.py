@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitlog.schema import BUCKET_FORMAT, WIRE_TIME_FORMAT
+from hitlog.schema import WIRE_TIME_FORMAT
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -27,9 +27,25 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
 
 
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("string"), 2, "0")
+
+
 def minute_bucket(ts: Column) -> Column:
-    """The ``yyyy-MM-dd-HH-mm`` key of the UTC minute holding ``ts``."""
-    return F.date_format(ts, BUCKET_FORMAT)
+    """The ``yyyy-MM-dd-HH-mm`` key of the UTC minute holding ``ts``.
+
+    Built from the instant's epoch microseconds, so the key is UTC whatever
+    the session time zone: a writer in another zone cannot shift it.
+    """
+    micros = F.unix_micros(ts)
+    minute = F.pmod(F.floor(micros / F.lit(MICROS_PER_MINUTE)), F.lit(60))
+    dash = F.lit("-")
+    return F.concat(utc_date(ts).cast("string"), dash, _two_digits(utc_hour(ts)), dash, _two_digits(minute))
 
 
 def floor_minute(ts: Column) -> Column:
@@ -43,13 +59,13 @@ def wire_time(ts: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """UTC calendar date of ``ts``."""
-    return F.to_date(ts)
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
-    """UTC hour (0-23) of ``ts``."""
-    return F.hour(ts)
+    """UTC hour (0-23) of ``ts``, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
 def as_utc(value: datetime | str) -> datetime:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Minute key written beside each row and used by the live view to fetch a minute.
-BUCKET_FORMAT = "yyyy-MM-dd-HH-mm"
+# Minute key written beside each row and used by the live view to fetch a minute:
+# yyyy-MM-dd-HH-mm of the UTC minute, as a Python strftime/strptime pattern.
+BUCKET_FORMAT = "%Y-%m-%d-%H-%M"
 
 # Wire form of an instant: UTC with microseconds and an explicit +00:00 offset.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
-from hitlog.schema import LAKE_SCHEMA, PARTITION_COLUMNS
+from hitlog.schema import BUCKET_FORMAT, LAKE_SCHEMA, PARTITION_COLUMNS
 from hitlog.session import broadcast_if_small
 from hitlog.sources.tables import spread
 
@@ -180,6 +180,6 @@ def read_bucket(spark: SparkSession, path: str, bucket: str, schema=LAKE_SCHEMA)
     :func:`hitlog.operators.filters.bucket_rows` instead for tables whose keys
     may disagree with ``time`` (a writer in a wrong zone).
     """
-    start = datetime.strptime(bucket, "%Y-%m-%d-%H-%M")
+    start = datetime.strptime(bucket, BUCKET_FORMAT)
     rows = read_partitioned(spark, path, schema).where(hour_partitions(start, start + timedelta(minutes=1)))
     return rows.where(F.col("time_bucket") == F.lit(bucket))

@@ -22,11 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.timeparse import floor_minute, minute_start
 from hitlog.plans.dashboards import live_panels
+from hitlog.schema import BUCKET_FORMAT
 from hitlog.sources.lake import read_lake_range
 from hitlog.streaming.ingest import LIVE_TRIGGER
 
-BUCKET_TEXT = "%Y-%m-%d-%H-%M"
-
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
@@ -59,7 +58,7 @@ def refresh_panels(
     )
     minute = minute.persist()
     try:
-        key = F.lit(start.strftime(BUCKET_TEXT)).alias("time_bucket_shown")
+        key = F.lit(start.strftime(BUCKET_FORMAT)).alias("time_bucket_shown")
         for name, panel in live_panels(minute, top_k, recent).items():
             panel.select("*", key).write.mode("overwrite").parquet(f"{results}/{name}")
     finally:

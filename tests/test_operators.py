@@ -187,3 +187,20 @@ def test_latency_spine_covers_a_long_local_day(spark):
         assert len(minutes) == 25 * 60
     finally:
         configure(spark)
+
+
+def test_persisted_keys_are_utc_in_any_session_zone(spark):
+    from hitlog.functions.timeparse import minute_bucket, utc_date, utc_hour
+
+    configure(spark)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(utc(2025, 1, 23, 21, 5, 59, 999999),), (utc(1969, 12, 31, 23, 59),), (None,)], "t timestamp")
+        got = df.select(minute_bucket(F.col("t")).alias("b"), utc_date(F.col("t")).alias("d"), utc_hour(F.col("t")).alias("h")).collect()
+        assert [(r["b"], str(r["d"]), r["h"]) for r in got] == [
+            ("2025-01-23-21-05", "2025-01-23", 21),
+            ("1969-12-31-23-59", "1969-12-31", 23),
+            (None, "None", None),
+        ]
+    finally:
+        configure(spark)
