@@ -21,10 +21,12 @@ def iso_instant(text: Column) -> Column:
 
     Spark's cast alone also accepts a bare date or an hour without minutes, so
     the text is first checked against :data:`ISO_DATE_TIME`. Impossible dates
-    (February 30th) fail the cast and give NULL. The session must be in UTC
-    (see :func:`hitlog.session.configure`) for offset-less text to mean UTC.
+    (February 30th) fail the cast and give NULL. Text without an offset gets
+    ``Z`` appended, so it means UTC whatever the session time zone.
     """
-    return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
+    zone = F.regexp_extract(text, ISO_DATE_TIME, 2)
+    in_utc = F.when(zone == F.lit(""), F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(ISO_DATE_TIME), in_utc.try_cast("timestamp"))
 
 
 MICROS_PER_MINUTE = 60_000_000

@@ -1,8 +1,9 @@
 """Session settings every job relies on, and where jobs put the files they write.
 
-All times are derived in UTC: minute keys, partition dates and hours, and the
-wire format. A session left in a local zone would format a 21:00Z event as
-another hour, so :func:`configure` pins the session time zone on whatever
+All times are UTC. Minute keys, partition dates and hours, and offset-less
+time text are derived from epoch time, so they are UTC in any session; the
+session zone still decides how an instant is rendered as text (the wire form)
+and where calendar days start, so :func:`configure` pins it to UTC on whatever
 session the caller passes in.
 
 Jobs that write a table and read it back (archives, ingest, publishing) take an
@@ -29,7 +30,7 @@ BROADCAST_ROW_LIMIT = 200_000
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the log jobs depend on and return the same session.
 
-    * ``spark.sql.session.timeZone=UTC``: minute keys and partitions are UTC.
+    * ``spark.sql.session.timeZone=UTC``: instants render as UTC text.
     * ``spark.sql.json.enablePartialResults=true``: one bad field in a JSON
       message (say, ``"latency": "67"``) nulls that field only, not the row.
     * Adaptive execution on, so shuffle partitions coalesce and skewed joins

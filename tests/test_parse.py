@@ -197,3 +197,20 @@ def test_parse_runs_on_a_stream(spark, scratch):
     configure(spark)
     stream = spark.readStream.schema(RECORD_SCHEMA).parquet(scratch)
     assert parse_records(stream).isStreaming
+
+
+def test_times_mean_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from hitlog.functions.timeparse import iso_instant
+
+    configure(spark)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        texts = ["2025-01-23T21:00:00", "2025-01-23 21:00:00.5", "2025-01-23T21:00:00Z", "2025-01-23T22:00:00+01:00", "2025-01-23"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(F.unix_micros(iso_instant(F.col("t")))).collect()]
+        base = 1737666000000000
+        assert got == [base, base + 500000, base, base, None]
+    finally:
+        configure(spark)
