@@ -23,7 +23,7 @@ from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import BUCKET_FORMAT, LAKE_SCHEMA, PARTITION_COLUMNS
 from hitlog.session import broadcast_if_small
-from hitlog.sources.tables import spread
+from hitlog.sources.tables import few_splits, task_slots
 
 # Aim for files of about this size when compacting (Parquet bytes).
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -55,14 +55,29 @@ def read_partitioned(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def by_hour_pieces(rows: DataFrame, pieces: int, names: list[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Rows regrouped by partition value and one of ``pieces`` hash pieces, for writing.
+
+    Used for inputs read in fewer splits than task slots, with as many pieces
+    as input splits: every partition is then written by at most that many
+    tasks (one file each for a single-split input), and a hot partition never
+    gives one task more rows than a scan task had.
+    """
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(max(1, pieces)))
+    return rows.repartition(task_slots(rows), *names, piece)
+
+
 def archive_rows(rows: DataFrame, path: str) -> None:
     """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``.
 
-    Input read in fewer splits than task slots is first spread by hour, so
-    hours are written in parallel, one file each; larger inputs are written as
-    they are read.
+    Inputs in enough splits are written as they are read, with no shuffle;
+    smaller ones are regrouped by hour first (:func:`by_hour_pieces`) so hours
+    are written in parallel and not once per task.
     """
-    write_partitioned(spread(with_partitions(rows), by=tuple(PARTITION_COLUMNS)), path)
+    parted = with_partitions(rows)
+    if few_splits(parted):
+        parted = by_hour_pieces(parted, parted.rdd.getNumPartitions())
+    write_partitioned(parted, path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

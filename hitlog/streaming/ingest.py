@@ -40,8 +40,10 @@ def start_ingest(
     ``spread_to`` hash-spreads each micro-batch by (partition, offset) over that
     many tasks before parsing, then groups the parsed rows by hour so each
     hour is written as one file. It is meant for sources that deliver a batch
-    in few large splits (one big file); a Kafka source is split by its topic
-    partitions and ``minPartitions`` instead, with no extra shuffle.
+    in one large split (one big file), where a single task reads the whole
+    batch anyway, so no hour's task gets more rows than that read did. A Kafka
+    source is split by its topic partitions and ``minPartitions`` instead,
+    with no extra shuffle.
     """
     if spread_to:
         parsed = ingest_rows(records.repartition(spread_to, *RECORD_KEY))

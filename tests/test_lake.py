@@ -159,3 +159,18 @@ def test_compaction_of_one_day(spark, store, scratch):
     assert sorted(r["host"] for r in lake.read_lake(spark, target).collect()) == ["h2", "h3"]
     assert lake.folder_bytes(spark, path, lake.hour_partitions("2025-01-20T00:00:00Z", "2025-01-21T00:00:00Z")) > 0
     assert lake.folder_bytes(spark, path) > lake.folder_bytes(spark, target)
+
+
+def test_hour_pieces_split_a_hot_hour(spark):
+    configure(spark)
+    hot = [("h%d" % i, utc(2025, 1, 20, 14, i % 60, i % 60), None, "GET", "/health", "200", i, "-", "ua", 1) for i in range(400)]
+    cold = [("c", utc(2025, 1, 20, 3, 0, 0), None, "GET", "/", "200", 1, "-", "ua", 1)]
+    rows = lake.with_partitions(spark.createDataFrame(hot + cold, LOG_SCHEMA))
+
+    def tasks_per_hour(pieces):
+        placed = lake.by_hour_pieces(rows, pieces).select("log_hour", F.spark_partition_id().alias("task"))
+        return {r["log_hour"]: r["n"] for r in placed.groupBy("log_hour").agg(F.countDistinct("task").alias("n")).collect()}
+
+    assert tasks_per_hour(1) == {14: 1, 3: 1}
+    spread_out = tasks_per_hour(4)
+    assert 2 <= spread_out[14] <= 4 and spread_out[3] == 1
