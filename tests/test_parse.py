@@ -14,8 +14,8 @@ from hitlog.schema import RECORD_SCHEMA
 from hitlog.session import configure
 from hitlog.sources.tables import read_log_messages
 
-ISO = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?")
-INTEGER = re.compile(r"\s*([+-]?\d+)\s*")
+ISO = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?", re.ASCII)
+INTEGER = re.compile(r"\s*([+-]?\d+)\s*", re.ASCII)
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 # Made-up log messages for the test, one per line, covering boundaries and bad input.
@@ -138,7 +138,8 @@ def brute_force(value: bytes | None) -> dict:
 
         for key in ("host", "method", "url", "response", "useragent"):
             out[key] = as_text(obj.get(key))
-        out["referer"] = as_text(obj.get("referer")) or as_text(obj.get("referrer"))
+        referer = as_text(obj.get("referer"))
+        out["referer"] = referer if referer is not None else as_text(obj.get("referrer"))
         t = obj.get("time")
         if isinstance(t, str) and ISO.fullmatch(t):
             try:
