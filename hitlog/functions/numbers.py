@@ -16,6 +16,9 @@ INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 # A plain decimal number: digits with an optional fraction, no exponent.
 DECIMAL_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$"
 
+# A decimal number whose fraction digits are all zero: sign, integer digits, zeros.
+WHOLE_TEXT = r"^\s*([+-]?)(\d*)(\.0*)?\s*$"
+
 # Status code at which a response counts as a client or server error.
 ERROR_STATUS = 400
 
@@ -31,9 +34,15 @@ def decimal_text(text: Column) -> Column:
 
 
 def whole_number_text(text: Column) -> Column:
-    """Decimal text whose value is whole (``5120`` or ``5120.0``) as an INT, else NULL."""
-    value = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("decimal(38,9)")
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    """Decimal text whose value is whole (``5120``, ``5120.0``, ``.0``) as an INT, else NULL.
+
+    Wholeness is read from the text (every fraction digit is zero), so no
+    rounding can make ``5120.0000000001`` look whole.
+    """
+    sign = F.regexp_extract(text, WHOLE_TEXT, 1)
+    digits = F.regexp_extract(text, WHOLE_TEXT, 2)
+    number = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits))
+    return F.when(text.rlike(WHOLE_TEXT) & text.rlike(r"\d"), number.try_cast("int"))
 
 
 def status_code(response: Column) -> Column:

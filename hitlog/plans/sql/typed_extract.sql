@@ -6,14 +6,16 @@ typed_extract AS (
              THEN TRY_CAST(CASE WHEN regexp_matches(time_txt, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN time_txt
                                 ELSE time_txt || '+00:00' END AS TIMESTAMPTZ) END AS time,
         time_bucket, method, url, response,
-        CASE WHEN bytes_dec = floor(bytes_dec) THEN TRY_CAST(bytes_dec AS INTEGER) END AS bytes,
+        CASE WHEN regexp_full_match(bytes_txt, '\s*([+-]?)(\d*)(\.0*)?\s*') AND regexp_matches(bytes_txt, '\d')
+             THEN TRY_CAST(regexp_extract(bytes_txt, '^\s*([+-]?)', 1)
+                           || coalesce(nullif(regexp_extract(bytes_txt, '^\s*[+-]?(\d*)', 1), ''), '0') AS INTEGER) END AS bytes,
         referer, useragent,
         TRY_CAST(regexp_extract(latency_txt, '^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$', 1) AS DOUBLE) AS latency
     FROM (
         SELECT
             NULLIF(host, '') AS host, NULLIF(time, '') AS time_txt, NULLIF(time_bucket, '') AS time_bucket,
             NULLIF(method, '') AS method, NULLIF(url, '') AS url, NULLIF(response, '') AS response,
-            TRY_CAST(regexp_extract(NULLIF(bytes, ''), '^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$', 1) AS DECIMAL(38, 9)) AS bytes_dec,
+            NULLIF(bytes, '') AS bytes_txt,
             NULLIF(referer, '') AS referer, NULLIF(useragent, '') AS useragent, NULLIF(latency, '') AS latency_txt
         FROM log_extract
     )
