@@ -13,7 +13,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # ISO-8601 date-time: date, 'T' or a space, time with optional fraction, then
 # an optional offset (Z, +hh, +hhmm or +hh:mm). Text without an offset is UTC.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+# \z is the very end of the text (a Java `$` would also accept a final newline).
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 
 def iso_instant(text: Column) -> Column:

@@ -60,7 +60,7 @@ def random_time_text(rng: random.Random) -> str:
     fraction = rng.choice(["", ".5", ".123", ".123456"])
     zone = rng.choice(["", "Z", "+00:00", "-08:00", "+05:30", "+14:00"])
     text = day + rng.choice(["T", " "]) + clock + fraction + zone
-    return rng.choice([text, text, text, "NaT", "bad", "", text[:10], " " + text])
+    return rng.choice([text, text, text, "NaT", "bad", "", text[:10], " " + text, text + "\n", text + " "])
 
 
 def test_random_extract_text_matches_the_rules(spark):
