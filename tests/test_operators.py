@@ -204,3 +204,22 @@ def test_persisted_keys_are_utc_in_any_session_zone(spark):
         ]
     finally:
         configure(spark)
+
+
+def test_numbering_across_many_partitions(spark):
+    configure(spark)
+    rng = random.Random(11)
+    base = utc(2025, 1, 23, 21, 0)
+    made = [row(base + timedelta(microseconds=rng.randint(0, 50)), host=rng.choice(["a", "b"]), latency=rng.choice([1, None]))
+            for _ in range(2000)]
+    rows = spark.createDataFrame(made, LOG_SCHEMA).repartition(37)
+    got = ranking.numbered(rows, ranking.newest_first_order()).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 2001))
+
+    def key(values):
+        return (-values[1].timestamp(), *[(v is None, v) for c, v in zip(LOG_COLUMNS, values) if c != "time"])
+
+    want = sorted(made, key=key)
+    by_rank = sorted(got, key=lambda r: r["rank"])
+    assert [tuple(r)[1:][0] for r in by_rank] == [w[0] for w in want]
+    assert [r["time"].astimezone(timezone.utc) for r in by_rank] == [w[1] for w in want]
