@@ -106,6 +106,7 @@ def test_backfill_rerun_leaves_one_copy(spark, tiny_dir, scratch):
 
 def test_raw_archive_keeps_bytes_and_reruns_cleanly(spark, scratch):
     configure(spark)
+    # Made-up topic records for the test: a JSON payload, invalid bytes, empty and NULL values.
     made = [
         (None, b'{"a":1}', "t", 0, 1, datetime(2025, 1, 23, 23, 59, 59), 1),
         (None, b"\xff\x00", "t", 0, 2, datetime(2025, 1, 24, 0, 0, 0), 1),
@@ -163,6 +164,7 @@ def test_compaction_of_one_day(spark, store, scratch):
 
 def test_hour_pieces_split_a_hot_hour(spark):
     configure(spark)
+    # Made-up requests for the test: one hot hour of 400 rows and one quiet hour.
     hot = [("h%d" % i, utc(2025, 1, 20, 14, i % 60, i % 60), None, "GET", "/health", "200", i, "-", "ua", 1) for i in range(400)]
     cold = [("c", utc(2025, 1, 20, 3, 0, 0), None, "GET", "/", "200", 1, "-", "ua", 1)]
     rows = lake.with_partitions(spark.createDataFrame(hot + cold, LOG_SCHEMA))

@@ -106,6 +106,7 @@ def test_newest_first_matches_brute_force(spark):
     configure(spark)
     rng = random.Random(7)
     base = utc(2025, 1, 23, 21, 0)
+    # Made-up requests for the test, many with equal times and repeated rows.
     made = []
     for i in range(400):
         t = base + timedelta(seconds=rng.randint(0, 20))
@@ -210,6 +211,7 @@ def test_numbering_across_many_partitions(spark):
     configure(spark)
     rng = random.Random(11)
     base = utc(2025, 1, 23, 21, 0)
+    # Made-up requests for the test: 2,000 rows within 50 microseconds, heavily repeated.
     made = [row(base + timedelta(microseconds=rng.randint(0, 50)), host=rng.choice(["a", "b"]), latency=rng.choice([1, None]))
             for _ in range(2000)]
     rows = spark.createDataFrame(made, LOG_SCHEMA).repartition(37)

@@ -106,6 +106,7 @@ def test_running_aggregate_is_readable_before_any_batch(spark, scratch):
 def test_publish_stream_writes_each_row_once(spark, scratch):
     configure(spark)
     landing, out, ck = f"{scratch}/rows", f"{scratch}/out", f"{scratch}/ck"
+    # Made-up stored rows for the test: the same request twice.
     stored = [
         ("h1", datetime(2025, 1, 20, 14, 7, 1), "2025-01-20-14-07", "GET", "/a", "200", 5, None, "ua", 3),
         ("h1", datetime(2025, 1, 20, 14, 7, 1), "2025-01-20-14-07", "GET", "/a", "200", 5, None, "ua", 3),
