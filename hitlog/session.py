@@ -33,14 +33,15 @@ def configure(spark: SparkSession) -> SparkSession:
     * ``spark.sql.session.timeZone=UTC``: instants render as UTC text.
     * ``spark.sql.json.enablePartialResults=true``: one bad field in a JSON
       message (say, ``"latency": "67"``) nulls that field only, not the row.
-    * Adaptive execution on, so shuffle partitions coalesce and skewed joins
-      split at run time.
+    * Adaptive execution on, so shuffle partitions coalesce, and skewed joins
+      and rebalanced writes split at run time.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.json.enablePartialResults", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
     return spark
 
 

@@ -23,7 +23,6 @@ from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import BUCKET_FORMAT, LAKE_SCHEMA, PARTITION_COLUMNS
 from hitlog.session import broadcast_if_small
-from hitlog.sources.tables import few_splits, task_slots
 
 # Aim for files of about this size when compacting (Parquet bytes).
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -38,12 +37,16 @@ def with_partitions(rows: DataFrame, ts: str = "time", names: list[str] = PARTIT
 def write_partitioned(rows: DataFrame, path: str, names: list[str] = PARTITION_COLUMNS) -> None:
     """Write rows partitioned by ``names``, replacing only the partitions present in ``rows``.
 
-    No shuffle is added: input tasks cover contiguous offsets or times, so each
-    writes to few partitions, and a hot hour is spread over many tasks instead
-    of being funnelled into one.
+    Rows are rebalanced by the partition columns before the write. Without it
+    every task writes one file per hour its rows touch, and late or
+    clock-skewed records touch many hours, so files multiply with the task
+    count. With it, adaptive execution merges small hours into one task and
+    splits a large or hot hour over several, each task writing about the
+    advisory partition size.
     """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *names)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*names)
         .parquet(path)
@@ -55,29 +58,9 @@ def read_partitioned(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def by_hour_pieces(rows: DataFrame, pieces: int, names: list[str] = PARTITION_COLUMNS) -> DataFrame:
-    """Rows regrouped by partition value and one of ``pieces`` hash pieces, for writing.
-
-    Used for inputs read in fewer splits than task slots, with as many pieces
-    as input splits: every partition is then written by at most that many
-    tasks (one file each for a single-split input), and a hot partition never
-    gives one task more rows than a scan task had.
-    """
-    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(max(1, pieces)))
-    return rows.repartition(task_slots(rows), *names, piece)
-
-
 def archive_rows(rows: DataFrame, path: str) -> None:
-    """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``.
-
-    Inputs in enough splits are written as they are read, with no shuffle;
-    smaller ones are regrouped by hour first (:func:`by_hour_pieces`) so hours
-    are written in parallel and not once per task.
-    """
-    parted = with_partitions(rows)
-    if few_splits(parted):
-        parted = by_hour_pieces(parted, parted.rdd.getNumPartitions())
-    write_partitioned(parted, path)
+    """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``."""
+    write_partitioned(with_partitions(rows), path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

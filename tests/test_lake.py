@@ -162,17 +162,14 @@ def test_compaction_of_one_day(spark, store, scratch):
     assert lake.folder_bytes(spark, path) > lake.folder_bytes(spark, target)
 
 
-def test_hour_pieces_split_a_hot_hour(spark):
+def test_partitioned_writes_rebalance_by_hour(spark, scratch):
     configure(spark)
-    # Made-up requests for the test: one hot hour of 400 rows and one quiet hour.
-    hot = [("h%d" % i, utc(2025, 1, 20, 14, i % 60, i % 60), None, "GET", "/health", "200", i, "-", "ua", 1) for i in range(400)]
-    cold = [("c", utc(2025, 1, 20, 3, 0, 0), None, "GET", "/", "200", 1, "-", "ua", 1)]
-    rows = lake.with_partitions(spark.createDataFrame(hot + cold, LOG_SCHEMA))
-
-    def tasks_per_hour(pieces):
-        placed = lake.by_hour_pieces(rows, pieces).select("log_hour", F.spark_partition_id().alias("task"))
-        return {r["log_hour"]: r["n"] for r in placed.groupBy("log_hour").agg(F.countDistinct("task").alias("n")).collect()}
-
-    assert tasks_per_hour(1) == {14: 1, 3: 1}
-    spread_out = tasks_per_hour(4)
-    assert 2 <= spread_out[14] <= 4 and spread_out[3] == 1
+    # Made-up requests for the test: one busy hour and one quiet hour, spread over many tasks.
+    busy = [("h%d" % i, utc(2025, 1, 20, 14, i % 60, i % 60), None, "GET", "/health", "200", i, "-", "ua", 1) for i in range(400)]
+    quiet = [("c", utc(2025, 1, 20, 3, 0, 0), None, "GET", "/", "200", 1, "-", "ua", 1)]
+    rows = spark.createDataFrame(busy + quiet, LOG_SCHEMA).repartition(16)
+    path = f"{scratch}/lake"
+    lake.archive_rows(rows, path)
+    files = Counter(os.path.dirname(f) for f in glob.glob(f"{local(path)}/*/*/*.parquet"))
+    assert len(files) == 2 and max(files.values()) == 1
+    assert lake.read_lake(spark, path).count() == 401
