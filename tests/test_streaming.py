@@ -209,3 +209,19 @@ def test_stream_location_for_files_and_directories(tmp_path):
     assert stream_location(str(tmp_path), "log_messages") == (str(tmp_path), "log_messages.parquet")
     assert stream_location(str(tmp_path), "log_store") == (f"{tmp_path}/log_store.parquet", None)
     assert stream_location("s3a://bucket/logs/", "log_store") == ("s3a://bucket/logs/log_store.parquet", None)
+
+
+def test_running_aggregate_over_several_micro_batches(spark, scratch):
+    configure(spark)
+    landing, store, ck = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck"
+    items = list(enumerate(MESSAGES))
+    os.makedirs(landing)
+    for i, part in enumerate((items[:3], items[3:6], items[6:])):
+        records(spark, part).coalesce(1).write.mode("append").parquet(landing)
+    stream = record_file_stream(spark, landing, max_files_per_trigger=1)
+    aggregate = running.method_counts()
+    aggregate.start(parse_records(stream), store, ck, DRAIN_TRIGGER).awaitTermination()
+    batches = [d for d in os.listdir(store) if d.startswith("batch=") and d != "batch=-1"]
+    assert len(batches) == 3
+    got = {r["method"]: r["count"] for r in aggregate.result(spark, store).collect()}
+    assert got == {"GET": 4, "POST": 1, "PUT": 1}
