@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.llm import bpe, corpus, mixing, packing, quality, sharding, simhash
+from hitlog.llm import bpe, corpus, fuzzy_lines, mixing, neighbours, packing, quality, sharding, simhash
 
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -88,3 +88,19 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc.doc_id", *[f"measures.{m}" for m in measures], "base_failed", "kept",
         "measures.n_removed_lines", "measures.n_removed_words",
     )
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    return neighbours.nearest(corpus.embeddings(spark, tables_dir), F.col("vec_id") % 20 == 0)
+
+
+def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of lines, and the numbers of those that repeat earlier lines."""
+    docs = corpus.documents(spark, tables_dir)
+    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return (
+        docs.select("doc_id", lines.alias("n_lines")).join(fuzzy_lines.removed_lines(docs), "doc_id", "left")
+        .select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed"))
+    )
