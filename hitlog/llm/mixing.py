@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlog.llm.corpus import frozen, word_count
+from hitlog.llm.corpus import WORD, frozen, word_count
 from hitlog.operators.ranking import numbered
 
 TOTAL_RATIO = 1.5
@@ -164,3 +164,23 @@ def mix(
         )
         .withColumn("taken", F.col("rounds") * F.col("size") + F.col("first_words") + F.col("second_words"))
     )
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """The mixture itself, with the columns of ``docs``: whole texts as often as taken, then parts of texts.
+
+    Rows that share a ``doc_id`` are taken alike.
+    """
+    taken = mix(docs, weights).where("taken > 0").dropDuplicates(["doc_id"])
+    taken = taken.select(F.col("doc_id").alias("key"), "rounds", "first_from", "first_words", "second_words")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key")).join(taken, "key")
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+
+    def part(start: Column, count: str) -> Column:
+        own = F.array_join(F.slice(words, (start + 1).cast("int"), F.col(count).cast("int")), "")
+        return F.when(F.col(count) > 0, F.array(own)).otherwise(F.array().cast("array<string>"))
+
+    whole = F.array_repeat("doc.text", F.col("rounds").cast("int"))
+    texts = F.concat(whole, part(F.col("first_from"), "first_words"), part(F.lit(0), "second_words"))
+    each = rows.select("doc", F.explode(texts).alias("taken_text"))
+    return each.select(*[F.col("taken_text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])

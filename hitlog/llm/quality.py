@@ -151,3 +151,9 @@ def apply_quality_rules(docs: DataFrame, max_loss: float = MAX_LOSS) -> DataFram
     )
     kept = ~base_failed & (F.col("measures.n_removed_words") <= max_loss * n_words)
     return rows.withColumn("base_failed", base_failed).withColumn("kept", kept)
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with the columns of ``docs`` and their texts cleaned."""
+    kept = apply_quality_rules(docs).where("kept")
+    return kept.select(*[F.col("measures.clean_text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.llm import bpe, corpus, fuzzy_lines, mixing, neighbours, packing, quality, sharding, simhash
+from hitlog.llm import bpe, corpus, fuzzy_lines, katz, mixing, neighbours, packing, quality, repeats, sharding, simhash
 
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -104,3 +104,18 @@ def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs.select("doc_id", lines.alias("n_lines")).join(fuzzy_lines.removed_lines(docs), "doc_id", "left")
         .select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed"))
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document under a backoff model learnt from six sevenths of them, chosen by a hash of the key."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return katz.score(corpus.documents(spark, tables_dir), fold != 2)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text in runs of 100 bytes or more, and a digest of the rest."""
+    found = repeats.repeated_passages(corpus.documents(spark, tables_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )

@@ -174,3 +174,9 @@ def near_duplicates(
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     members = grouped.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without the near-duplicates of documents with a smaller ``doc_id``, and without repeated rows."""
+    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
