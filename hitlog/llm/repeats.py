@@ -32,7 +32,7 @@ from hitlog.llm.katz import from_planes, planes
 
 LENGTH = 100
 ANCHOR_BYTES = 32
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 CROWDED_CONTEXTS = 8192  # of one anchor, beyond which strings are settled one by one
 INDEXED_BYTES = 1 << 20  # of contexts that one task indexes at a time
 
@@ -226,7 +226,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROW
     """``(doc_id, n_bytes, spans, kept_sha256)``: each document's repeated spans, and a digest of the rest."""
     blocks = text_blocks(docs)
     size = blocks.agg(F.sum(F.octet_length("texts"))).first()[0] or 0
-    buckets = size // (16 * BLOCK_BYTES) + 1
+    buckets = size // (8 * BLOCK_BYTES) + 1
     width = (1 << 64) // buckets + 1
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
