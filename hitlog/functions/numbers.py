@@ -45,9 +45,17 @@ def whole_number_text(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_TEXT) & text.rlike(r"\d"), number.try_cast("int"))
 
 
+def is_integer_text(text: Column) -> Column:
+    """True when the text is an integer of any size; NULL stays NULL."""
+    return text.rlike(INTEGER_TEXT)
+
+
 def status_code(response: Column) -> Column:
-    """The response text as an integer status code: trimmed base-10 integer text, else NULL."""
-    return integer_text(response)
+    """The response text as a number when it is trimmed base-10 integer text, else NULL.
+
+    A DOUBLE, so that integers of any size can be compared.
+    """
+    return F.regexp_extract(response, INTEGER_TEXT, 1).try_cast("double")
 
 
 def is_error(response: Column) -> Column:

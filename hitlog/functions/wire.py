@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitlog.functions.numbers import integer_text
 from hitlog.functions.timeparse import iso_instant, minute_bucket, wire_time
 from hitlog.schema import WIRE_SCHEMA
 
-# JSON reader options: strict JSON only (Spark accepts single quotes by default).
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# JSON reader options: strict JSON only (Spark accepts single quotes and NaN by default).
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # White space that JSON allows around a value.
 JSON_SPACE = " \t\n\r"
@@ -42,8 +43,7 @@ def object_text(text: Column) -> Column:
     """The text when it is valid UTF-8 shaped like one JSON object, else NULL.
 
     The shape check (first and last character after trimming JSON white
-    space) rejects bare strings, arrays, ``null`` and trailing garbage after an
-    object, which the JSON reader itself would tolerate. It is a plain string
+    space) rejects bare strings, arrays and ``null``. It is a plain string
     test rather than a regular expression, which costs several times more on
     long payloads.
     """
@@ -52,9 +52,22 @@ def object_text(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & shaped, text)
 
 
-def wire_struct(text: Column) -> Column:
-    """The wire fields of a payload as a struct; all fields NULL when it is not a JSON object."""
-    return F.from_json(object_text(text), WIRE_SCHEMA, JSON_OPTIONS)
+def read_object(text: Column, fields: T.StructType, more: list[T.StructField] | None = None) -> Column:
+    """Read a payload as ``(object, end)``: ``end`` is 1 only if it is one whole JSON object.
+
+    The JSON reader stops after the first value and would accept anything behind
+    it. Here the payload is read as a member of a larger object, whose next
+    member it must leave readable. Pass the result to :func:`whole_object`.
+    """
+    members = [T.StructField("object", fields), T.StructField("end", T.IntegerType()), *(more or [])]
+    wrapped = F.concat(F.lit('{"object":'), object_text(text), F.lit(',"end":1}'))
+    options = JSON_OPTIONS | ({"columnNameOfCorruptRecord": more[0].name} if more else {})
+    return F.from_json(wrapped, T.StructType(members), options)
+
+
+def whole_object(read: Column) -> Column:
+    """The fields of a payload read by :func:`read_object`, NULL when it is not one JSON object."""
+    return F.when(read["end"] == 1, read["object"])
 
 
 def log_fields(wire: Column, text: Column, time: Column) -> list[Column]:
@@ -85,7 +98,8 @@ def parse_records(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     """
     text = payload_text(F.col("value"))
     staged = records.select(*[F.col(c) for c in keep], text.alias("_text"))
-    staged = staged.select(*keep, "_text", wire_struct(F.col("_text")).alias("_wire"))
+    staged = staged.select(*keep, "_text", read_object(F.col("_text"), WIRE_SCHEMA).alias("_read"))
+    staged = staged.select(*keep, "_text", whole_object(F.col("_read")).alias("_wire"))
     parsed = F.struct(
         *[F.col(c).alias(c) for c in keep],
         F.col("_text").alias("_text"),

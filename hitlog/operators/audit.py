@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitlog.functions.numbers import integer_text
+from hitlog.functions.numbers import is_integer_text
 from hitlog.functions.timeparse import floor_minute, iso_instant, minute_bucket
-from hitlog.functions.wire import JSON_OPTIONS, object_text, payload_text
+from hitlog.functions.wire import payload_text, read_object
 from hitlog.schema import LOG_COLUMNS, WIRE_SCHEMA
 
 # Payload defects counted by :func:`payload_defect_counts`, in report order.
@@ -16,10 +16,12 @@ DEFECTS = ["not_object", "no_time", "bad_bytes", "bad_latency", "bad_response"]
 
 MICROS_PER_SECOND = 1_000_000
 
-# Wire fields plus a column that receives the payload when a field cannot be read.
+# A column that receives the payload when a field cannot be read, and the wire
+# fields with a latency wide enough for any integer that producers send.
 CORRUPT = "_corrupt_record"
-CHECKED_SCHEMA = T.StructType(WIRE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-CHECKED_OPTIONS = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
+CHECKED_FIELDS = T.StructType(
+    [T.StructField(f.name, T.LongType()) if f.name == "latency" else f for f in WIRE_SCHEMA.fields]
+)
 
 
 def bucket_mismatch_rows(rows: DataFrame) -> DataFrame:
@@ -73,18 +75,16 @@ def payload_defect_counts(records: DataFrame) -> DataFrame:
     only when ``latency`` is present, not null and not a JSON integer.
     """
     text = payload_text(F.col("value"))
-    staged = records.select(text.alias("_text")).select(
-        F.from_json(object_text(F.col("_text")), CHECKED_SCHEMA, CHECKED_OPTIONS).alias("_wire"),
-        F.json_object_keys(object_text(F.col("_text"))).alias("_keys"),
-    )
-    wire = F.col("_wire")
-    is_object = F.col("_keys").isNotNull()
+    corrupt = T.StructField(CORRUPT, T.StringType())
+    staged = records.select(read_object(text, CHECKED_FIELDS, [corrupt]).alias("_read"))
+    wire = F.col("_read")["object"]
+    is_object = F.coalesce(F.col("_read")["end"] == 1, F.lit(False))
     flags = {
         "not_object": ~is_object,
         "no_time": is_object & iso_instant(wire["time"]).isNull(),
-        "bad_bytes": is_object & wire["bytes"].isNotNull() & integer_text(wire["bytes"]).isNull(),
-        "bad_latency": is_object & wire[CORRUPT].isNotNull(),
-        "bad_response": is_object & integer_text(wire["response"]).isNull(),
+        "bad_bytes": is_object & ~F.coalesce(is_integer_text(wire["bytes"]), F.lit(True)),
+        "bad_latency": is_object & F.col("_read")[CORRUPT].isNotNull(),
+        "bad_response": is_object & ~F.coalesce(is_integer_text(wire["response"]), F.lit(False)),
     }
     totals = staged.agg(
         *[F.count(F.when(flags[name], True)).alias(name) for name in DEFECTS]

@@ -14,7 +14,7 @@ from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
 from hitlog.operators.traffic import row_count
 from hitlog.schema import LOG_COLUMNS
-from hitlog.session import broadcast_if_small, checkpoint_root
+from hitlog.session import checkpoint_root
 
 # Tie-breakers after time descending: the other stored columns, in stored order.
 TIE_BREAK_COLUMNS = [c for c in LOG_COLUMNS if c != "time"]
@@ -39,7 +39,7 @@ def numbered(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     partition index in the high bits, position in the low bits — and the sorted
     rows are checkpointed so every later read sees the same partitions. Per
     partition counts (one row per partition) give each partition's starting
-    offset, which is broadcast back when the partition count allows.
+    offset, which is joined back.
     """
     checkpoint_root(rows.sparkSession)
     sorted_rows = rows.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
@@ -52,7 +52,7 @@ def numbered(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    joined = located.join(broadcast_if_small(offsets, frozen.rdd.getNumPartitions()), "_part")
+    joined = located.join(offsets, "_part")
     position = (F.col("_start") + F.col("_pos") + F.lit(1)).alias(name)
     return joined.select(position, *rows.columns)
 
@@ -60,11 +60,9 @@ def numbered(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFr
 def newest_first(rows: DataFrame) -> DataFrame:
     """All rows numbered by :func:`newest_first_order` as ``rank`` (BIGINT), newest first.
 
-    The numbered partitions already hold consecutive rank ranges in partition
-    order, so sorting within each partition yields the global order without a
-    second shuffle.
+    The numbers are sorted once more, because the join that adds them may move rows.
     """
-    return numbered(rows, newest_first_order()).sortWithinPartitions("rank")
+    return numbered(rows, newest_first_order()).orderBy("rank")
 
 
 def most_recent(rows: DataFrame, n: int) -> DataFrame:

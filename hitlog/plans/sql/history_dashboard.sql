@@ -13,4 +13,4 @@ UNION ALL
 SELECT * FROM (SELECT 'top_urls', NULL, url, count(*) AS value FROM kept WHERE url IS NOT NULL
                GROUP BY 3 ORDER BY value DESC, url LIMIT 5)
 UNION ALL
-SELECT 'error_distribution', NULL, response, count(*) FROM kept WHERE TRY_CAST(regexp_extract(response, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER) >= 400 GROUP BY 3
+SELECT 'error_distribution', NULL, response, count(*) FROM kept WHERE TRY_CAST(regexp_extract(response, '^\s*([+-]?\d+)\s*$', 1) AS DOUBLE) >= 400 GROUP BY 3

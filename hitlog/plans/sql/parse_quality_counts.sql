@@ -16,10 +16,10 @@ WITH recs AS (
                             THEN TRY_CAST(CASE WHEN regexp_matches(time_txt, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN time_txt
                                                ELSE time_txt || '+00:00' END AS TIMESTAMPTZ) END) IS NULL AS no_time,
         is_object AND bytes_txt IS NOT NULL
-            AND TRY_CAST(regexp_extract(bytes_txt, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER) IS NULL AS bad_bytes,
+            AND TRY_CAST(regexp_extract(bytes_txt, '^\s*([+-]?\d+)\s*$', 1) AS DOUBLE) IS NULL AS bad_bytes,
         is_object AND latency_type IS NOT NULL AND latency_type <> 'NULL'
-            AND (latency_type NOT IN ('UBIGINT', 'BIGINT') OR TRY_CAST(latency_txt AS INTEGER) IS NULL) AS bad_latency,
-        is_object AND TRY_CAST(regexp_extract(response_txt, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER) IS NULL AS bad_response
+            AND (latency_type NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT') OR TRY_CAST(latency_txt AS DOUBLE) IS NULL) AS bad_latency,
+        is_object AND TRY_CAST(regexp_extract(response_txt, '^\s*([+-]?\d+)\s*$', 1) AS DOUBLE) IS NULL AS bad_response
     FROM fields
 )
 SELECT 'not_object' AS problem, count(*) FILTER (WHERE not_object) AS messages FROM flags

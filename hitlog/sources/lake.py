@@ -1,19 +1,20 @@
 """Date- and hour-partitioned Parquet folders: the log table, the lake and the raw archive.
 
-Layout: ``<root>/log_date=YYYY-MM-DD/log_hour=H/part-*.parquet``, UTC date and
-hour of the event time; rows without a time land in the NULL partition
+Layout: ``<root>/log_date=YYYY-MM-DD/log_hour=H/load=NAME/part-*.parquet``, UTC
+date and hour of the event time; rows without a time land in the NULL partition
 (``__HIVE_DEFAULT_PARTITION__``). The minute key stays an ordinary column: a
 folder per minute would mean over half a million folders a year.
 
-Writes replace only the partitions they touch (dynamic partition overwrite),
-so rerunning a backfill over the same records leaves one copy of each row and
-never clobbers other days. Range reads add predicates on the partition columns
+``load`` names the delivery that a row came with. A write replaces only the
+partitions of its own load (dynamic partition overwrite), so rerunning it leaves
+one copy of each row, and further deliveries add to the hours they share. Range reads add predicates on the partition columns
 so that only the partitions a range overlaps are listed and read.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,9 @@ from pyspark.sql import functions as F
 from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import BUCKET_FORMAT, LAKE_SCHEMA, PARTITION_COLUMNS
-from hitlog.session import broadcast_if_small
 
-# Aim for files of about this size when compacting (Parquet bytes).
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# The last partition column: which delivery wrote a file. Readers leave it out.
+LOAD_COLUMN = "load"
 
 
 def with_partitions(rows: DataFrame, ts: str = "time", names: list[str] = PARTITION_COLUMNS) -> DataFrame:
@@ -34,8 +34,22 @@ def with_partitions(rows: DataFrame, ts: str = "time", names: list[str] = PARTIT
     return rows.withColumn(date_name, utc_date(F.col(ts))).withColumn(hour_name, utc_hour(F.col(ts)))
 
 
-def write_partitioned(rows: DataFrame, path: str, names: list[str] = PARTITION_COLUMNS) -> None:
-    """Write rows partitioned by ``names``, replacing only the partitions present in ``rows``.
+def load_name(rows: DataFrame) -> str:
+    """A name for the delivery ``rows`` holds: the same for the same input files.
+
+    Rows that do not come from files get a new name each time, so that a write
+    without an explicit name never replaces other rows.
+    """
+    files = sorted(rows.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16] if files else uuid.uuid4().hex[:16]
+
+
+def write_partitioned(
+    rows: DataFrame, path: str, names: list[str] = PARTITION_COLUMNS, load: str | None = None
+) -> None:
+    """Add one delivery to a folder partitioned by ``names``, replacing an earlier write of the same one.
+
+    ``load`` names the delivery, by default after its input files.
 
     Rows are rebalanced by the partition columns before the write. Without it
     every task writes one file per hour its rows touch, and late or
@@ -45,22 +59,23 @@ def write_partitioned(rows: DataFrame, path: str, names: list[str] = PARTITION_C
     advisory partition size.
     """
     (
-        rows.hint("rebalance", *names)
+        rows.withColumn(LOAD_COLUMN, F.lit(load or load_name(rows)))
+        .hint("rebalance", *names)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*names)
+        .partitionBy(*names, LOAD_COLUMN)
         .parquet(path)
     )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> DataFrame:
     """Read a partitioned folder with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop(LOAD_COLUMN)
 
 
-def archive_rows(rows: DataFrame, path: str) -> None:
-    """Keep log rows in a lake folder partitioned by UTC date and hour of ``time``."""
-    write_partitioned(with_partitions(rows), path)
+def archive_rows(rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Add log rows to a lake folder partitioned by UTC date and hour of ``time``."""
+    write_partitioned(with_partitions(rows), path, load=load)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -94,80 +109,45 @@ def read_lake_range(spark: SparkSession, path: str, start: datetime | str, end:
     return time_range(read_lake(spark, path).where(hour_partitions(start, end)), start, end)
 
 
-def file_listing(spark: SparkSession, path: str, partitions: Column | None = None) -> DataFrame:
-    """The Parquet files under ``path`` with their partition values and ``length``.
-
-    Only the listing is read (file contents are pruned away), and a stream
-    sink's commit log is honoured, so uncommitted files are not counted. The
-    partition predicate prunes the listing as it would prune a scan.
-    """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    return listing.where(partitions) if partitions is not None else listing
-
-
-def folder_bytes(spark: SparkSession, path: str, partitions: Column | None = None) -> int:
-    """Total size of the Parquet files under ``path``, optionally only in matching partitions."""
-    total = file_listing(spark, path, partitions).agg(F.sum("length").alias("bytes")).first()["bytes"]
-    return int(total or 0)
-
-
 def compact(
     spark: SparkSession,
     source: str,
     target: str,
-    target_file_bytes: int = TARGET_FILE_BYTES,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
+    schema=LAKE_SCHEMA,
 ) -> None:
-    """Write a compact copy of a lake folder to a new folder, same rows and partitioning.
-
-    The source (and any stream-sink metadata in it) is only read. Each hour
-    partition is cut into ``ceil(size / target_file_bytes)`` pieces, sized from
-    the file listing: rows are hash-assigned to a piece and repartitioned by
-    (date, hour, piece), so a partition gets about one file per piece, a hot
-    hour is spread over as many tasks as it has pieces, and no sampling pass
-    over the data is needed. Rows inside a file are sorted by time (tight
-    min/max statistics for time filters). The piece table has one row per
-    hour partition; it is broadcast when that count is within the limit.
-    With ``start`` and ``end`` only the hour partitions overlapping that range
-    are compacted (whole partitions, no row is cut off), which is how a large
-    lake is compacted a day at a time.
+    """Write a compact copy of a partitioned folder to a new folder, same rows and hours.
+
+    The source is only read, with ``schema``, the one its table is declared
+    with. Rows are rebalanced by hour, so small hours share a task and a hot
+    hour is split over several, and sorted by time within a file. With ``start``
+    and ``end`` only the hours overlapping that range are copied (whole hours,
+    no row is cut off), which is how a large lake is compacted a day at a time.
+
+    The copy is one delivery of its own. Compact only closed hours: writing one
+    of the original deliveries into the copy again would repeat its rows.
     """
-    chosen = hour_partitions(start, end) if start is not None and end is not None else None
-    pieces = (
-        file_listing(spark, source, chosen)
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_file_bytes))).alias("_pieces"))
-    )
-    totals = pieces.agg(F.sum("_pieces").alias("tasks"), F.count(F.lit(1)).alias("partitions")).first()
-    tasks = int(totals["tasks"] or 1)
-    rows = read_lake(spark, source)
-    if chosen is not None:
-        rows = rows.where(chosen)
-    renamed = pieces.withColumnsRenamed({c: f"_{c}" for c in PARTITION_COLUMNS})
-    keyed = rows.join(
-        broadcast_if_small(renamed, int(totals["partitions"])),
-        [rows[c].eqNullSafe(F.col(f"_{c}")) for c in PARTITION_COLUMNS],
-    )
-    piece = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_pieces"))
-    spread_rows = keyed.select(*rows.columns, piece.alias("_piece"))
-    ordered = spread_rows.repartition(tasks, *PARTITION_COLUMNS, "_piece").sortWithinPartitions(
-        *PARTITION_COLUMNS, "time"
-    )
-    ordered.drop("_piece").write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    rows = read_partitioned(spark, source, schema)
+    if start is not None and end is not None:
+        rows = rows.where(hour_partitions(start, end))
+    ordered = rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "time")
+    named = ordered.withColumn(LOAD_COLUMN, F.lit("compacted"))
+    named.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS, LOAD_COLUMN).parquet(target)
 
 
-def archive_records(records: DataFrame, path: str) -> None:
+def archive_records(records: DataFrame, path: str, load: str | None = None) -> None:
     """Keep raw topic records unchanged, partitioned by UTC arrival date and hour.
 
     Payload bytes are stored as they came (NULL and empty included); a rerun
-    over the same records replaces their partitions, adding no duplicates.
+    over the same delivery replaces it, adding no duplicates.
     """
     kept = records.select("partition", "offset", "timestamp", "value")
     write_partitioned(
         with_partitions(kept, "timestamp", ["arrive_date", "arrive_hour"]),
         path,
         ["arrive_date", "arrive_hour"],
+        load,
     )
 
 

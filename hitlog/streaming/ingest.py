@@ -1,24 +1,26 @@
 """Continuous ingest: topic records to the partitioned log table, every 10 seconds.
 
-The stream applies the same transform as the batch backfill
-(:func:`hitlog.plans.ingest.ingest_rows`) and appends to a Parquet file sink
-partitioned by UTC date and hour. The sink and the checkpoint together give
-exactly-once output: the checkpoint records which offsets (or files) each
-micro-batch covered, and the sink's commit log lists only committed files, so
-a restart neither re-writes a committed batch nor skips a record. No state is
-kept, so a record hours late simply lands in its own event-time partition.
+The stream applies the same transform as the batch backfill and adds to the same
+table (:func:`hitlog.plans.ingest.backfill`). Each micro-batch is a delivery
+named after the stream and the batch, so a batch that is replayed after a crash
+replaces its own rows, and backfills and other streams can write to the table
+too. The checkpoint records which offsets (or files) each batch covered. Readers
+may briefly see part of a batch that is being written. No state is kept, so a
+record hours late simply lands in its own event-time partition.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.wire import parse_records
-from hitlog.plans.ingest import ingest_rows
-from hitlog.schema import LOG_COLUMNS, PARTITION_COLUMNS
-from hitlog.sources.tables import RECORD_KEY
+from hitlog.plans.ingest import backfill
+from hitlog.schema import LOG_COLUMNS
+from hitlog.session import configure
 
 # The trigger of the live ingest: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -33,28 +35,22 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Start appending parsed records from a streaming source to the log table.
+    """Start adding parsed records from a streaming source to the log table.
 
-    ``spread_to`` hash-spreads each micro-batch by (partition, offset) over that
-    many tasks before parsing, then groups the parsed rows by hour so each
-    hour is written as one file. It is meant for sources that deliver a batch
-    in one large split (one big file), where a single task reads the whole
-    batch anyway, so no hour's task gets more rows than that read did. A Kafka
-    source is split by its topic partitions and ``minPartitions`` instead,
-    with no extra shuffle.
+    ``query_name`` tells this stream's rows from those of other streams; it
+    must stay the same across restarts. By default it follows from the
+    checkpoint's path.
     """
-    if spread_to:
-        parsed = ingest_rows(records.repartition(spread_to, *RECORD_KEY))
-        rows = parsed.repartition(spread_to, *PARTITION_COLUMNS)
-    else:
-        rows = ingest_rows(records)
+    stream = query_name or hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Streams turn adaptive execution off; the write needs it to split a hot hour.
+        configure(batch.sparkSession)
+        backfill(batch, table_path, f"{stream}-{batch_id}")
+
     writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("path", table_path)
+        records.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or LIVE_TRIGGER))
     )

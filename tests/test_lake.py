@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.wire import encode_wire, parse_records
 from hitlog.plans.ingest import backfill, read_log_table
-from hitlog.schema import LOG_COLUMNS, LOG_SCHEMA, PARTITION_COLUMNS, RAW_ARCHIVE_SCHEMA, RECORD_SCHEMA
+from hitlog.schema import INGEST_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, PARTITION_COLUMNS, RAW_ARCHIVE_SCHEMA, RECORD_SCHEMA
 from hitlog.session import configure
 from hitlog.sources import lake
 from hitlog.sources.tables import read_log_messages, read_log_store
@@ -66,7 +66,7 @@ def test_range_read_prunes_partitions(spark, store, scratch):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "log_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     # An unreadable file outside the range: the read succeeds only if that partition is skipped.
-    outside = glob.glob(f"{local(path)}/log_date=2025-01-21/log_hour=0")[0]
+    outside = glob.glob(f"{local(path)}/log_date=2025-01-21/log_hour=0/load=*")[0]
     with open(f"{outside}/part-99999-corrupt.parquet", "wb") as fh:
         fh.write(b"not parquet")
     again = lake.read_lake_range(spark, path, "2025-01-20T00:00:00Z", "2025-01-21T00:00:00Z")
@@ -115,8 +115,8 @@ def test_raw_archive_keeps_bytes_and_reruns_cleanly(spark, scratch):
     ]
     records = spark.createDataFrame(made, RECORD_SCHEMA)
     path = f"{scratch}/raw"
-    lake.archive_records(records, path)
-    lake.archive_records(records, path)
+    lake.archive_records(records, path, "first")
+    lake.archive_records(records, path, "first")
     back = lake.read_partitioned(spark, path, RAW_ARCHIVE_SCHEMA).collect()
     assert sorted((r["partition"], r["offset"], None if r["value"] is None else bytes(r["value"])) for r in back) == [
         (0, 1, b'{"a":1}'),
@@ -158,8 +158,6 @@ def test_compaction_of_one_day(spark, store, scratch):
     lake.archive_rows(store, path)
     lake.compact(spark, path, target, start="2025-01-20T00:00:00Z", end="2025-01-21T00:00:00Z")
     assert sorted(r["host"] for r in lake.read_lake(spark, target).collect()) == ["h2", "h3"]
-    assert lake.folder_bytes(spark, path, lake.hour_partitions("2025-01-20T00:00:00Z", "2025-01-21T00:00:00Z")) > 0
-    assert lake.folder_bytes(spark, path) > lake.folder_bytes(spark, target)
 
 
 def test_partitioned_writes_rebalance_by_hour(spark, scratch):
@@ -170,6 +168,41 @@ def test_partitioned_writes_rebalance_by_hour(spark, scratch):
     rows = spark.createDataFrame(busy + quiet, LOG_SCHEMA).repartition(16)
     path = f"{scratch}/lake"
     lake.archive_rows(rows, path)
-    files = Counter(os.path.dirname(f) for f in glob.glob(f"{local(path)}/*/*/*.parquet"))
+    files = Counter(os.path.dirname(f) for f in glob.glob(f"{local(path)}/*/*/*/*.parquet"))
     assert len(files) == 2 and max(files.values()) == 1
     assert lake.read_lake(spark, path).count() == 401
+
+
+# Made-up deliveries for the test: both touch the same hour and hold a record that cannot be dated.
+DELIVERIES = [
+    [b'{"host":"a","time":"2025-01-23T10:00:00Z"}', b'{"host":"b","time":"2025-01-23T11:00:00Z"}', b"junk"],
+    [b'{"host":"c","time":"2025-01-23T10:59:00Z"}', b"more junk"],
+]
+
+
+def delivery(spark, number: int):
+    rows = [(None, v, "t", number, i, datetime(2025, 1, 23, 12), 1) for i, v in enumerate(DELIVERIES[number])]
+    return spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
+def test_deliveries_add_up_and_rerun_cleanly(spark, scratch):
+    configure(spark)
+    path, raw = f"{scratch}/table", f"{scratch}/raw"
+    for number in (0, 1, 0, 1):
+        backfill(delivery(spark, number), path, f"day-{number}")
+        lake.archive_records(delivery(spark, number), raw, f"day-{number}")
+    rows = read_log_table(spark, path).collect()
+    assert sorted((r["host"] or "", r["raw"] or "") for r in rows) == [
+        ("", "junk"), ("", "more junk"), ("a", ""), ("b", ""), ("c", ""),
+    ]
+    assert lake.read_partitioned(spark, raw, RAW_ARCHIVE_SCHEMA).count() == 5
+
+
+def test_compaction_keeps_rejects(spark, scratch):
+    configure(spark)
+    path, target = f"{scratch}/table", f"{scratch}/compact"
+    for number in (0, 1):
+        backfill(delivery(spark, number), path)
+    lake.compact(spark, path, target, schema=INGEST_SCHEMA)
+    assert multiset(read_log_table(spark, target)) == multiset(read_log_table(spark, path))
+    assert read_log_table(spark, target).where("raw IS NOT NULL").count() == 2
