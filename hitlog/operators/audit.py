@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,30 @@ def bucket_mismatch_rows(rows: DataFrame) -> DataFrame:
     return dated.where(drifted).select(*LOG_COLUMNS, "expected_bucket")
 
 
+def with_utc_buckets(rows: DataFrame) -> DataFrame:
+    """``rows`` with the UTC minute key of their time; rows without a time keep the stored key."""
+    key = F.coalesce(minute_bucket(F.col("time")), F.col("time_bucket"))
+    return rows.withColumn("time_bucket", key)
+
+
+def dated_arrivals(parsed: DataFrame) -> DataFrame:
+    """``(time_minute, timestamp, time)`` of the parsed records that have a time."""
+    return parsed.where(F.col("time").isNotNull()).select(
+        floor_minute(F.col("time")).alias("time_minute"), "timestamp", "time"
+    )
+
+
+def lateness_measures() -> list[Column]:
+    """Aggregates of :func:`dated_arrivals` for one minute: records, late records, largest delay."""
+    minute_end = F.col("time_minute") + F.expr("INTERVAL 1 MINUTE")
+    delay = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(MICROS_PER_SECOND)
+    return [
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("timestamp") >= minute_end, True)).alias("late_records"),
+        F.max(delay).alias("max_delay_seconds"),
+    ]
+
+
 def late_rows_by_minute(parsed: DataFrame) -> DataFrame:
     """Per event minute: records, records that arrived after the minute ended, and the largest delay.
 
@@ -45,18 +69,7 @@ def late_rows_by_minute(parsed: DataFrame) -> DataFrame:
     of that minute never showed it. ``max_delay_seconds`` is negative when a
     client clock runs ahead of the broker.
     """
-    dated = parsed.where(F.col("time").isNotNull()).select(
-        floor_minute(F.col("time")).alias("time_minute"),
-        F.col("timestamp"),
-        F.col("time"),
-    )
-    minute_end = F.col("time_minute") + F.expr("INTERVAL 1 MINUTE")
-    delay = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(MICROS_PER_SECOND)
-    return dated.groupBy("time_minute").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("timestamp") >= minute_end, True)).alias("late_records"),
-        F.max(delay).alias("max_delay_seconds"),
-    )
+    return dated_arrivals(parsed).groupBy("time_minute").agg(*lateness_measures())
 
 
 def payload_defect_counts(records: DataFrame) -> DataFrame:

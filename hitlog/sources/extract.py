@@ -25,15 +25,17 @@ from hitlog.schema import EXTRACT_TEXT_SCHEMA, LOG_COLUMNS
 
 # Timestamp format for writing an extract without losing microseconds.
 EXTRACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+EXTRACT_FILE_ROWS = 500_000
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read CSV extract files with a header row, every column declared as text.
 
     Nothing is inferred: a status code stays text and the time keeps its
     microseconds until :func:`type_extract` parses it. Fields are quoted the
     usual way (a quote inside a quoted field is doubled), as user agents and
-    URLs often hold commas and quotes.
+    URLs often hold commas and quotes. With ``line_breaks`` quoted fields may
+    hold line feeds too; each file is then read by one task.
     """
     return (
         spark.read.schema(EXTRACT_TEXT_SCHEMA)
@@ -41,7 +43,7 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .csv(path)
     )
 
@@ -79,13 +81,20 @@ def extract_since(text_rows: DataFrame, cutoff: datetime | str) -> DataFrame:
 
 
 def write_extract_csv(rows: DataFrame, path: str) -> None:
-    """Write typed log rows as a CSV extract with a header, keeping microseconds."""
+    """Write typed log rows as a CSV extract with a header, keeping microseconds and white space.
+
+    Files are limited in rows, as one task reads a whole file whose fields hold line feeds.
+    """
     (
         rows.select(*LOG_COLUMNS)
         .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", EXTRACT_FILE_ROWS)
         .option("timestampFormat", EXTRACT_TIME_FORMAT)
         .csv(path)
     )

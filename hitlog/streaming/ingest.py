@@ -15,12 +15,15 @@ import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.wire import parse_records
 from hitlog.plans.ingest import backfill
-from hitlog.schema import LOG_COLUMNS
+from hitlog.schema import INGEST_SCHEMA, LOG_COLUMNS, PARTITION_COLUMNS
 from hitlog.session import configure
+from hitlog.sources.lake import LOAD_COLUMN, archive_records, archive_rows, with_partitions, write_partitioned
+from hitlog.sources.tables import spread
 
 # The trigger of the live ingest: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -28,6 +31,9 @@ LIVE_TRIGGER = {"processingTime": "10 seconds"}
 # A trigger that drains everything available, then stops (backlogs and tests).
 DRAIN_TRIGGER = {"availableNow": True}
 
+# The column that tells payloads apart in a table without repeated requests.
+DIGEST = "payload_sha256"
+
 
 def start_ingest(
     records: DataFrame,
@@ -59,6 +65,82 @@ def start_ingest(
     return writer.start()
 
 
+def start_shared_ingest(
+    records: DataFrame,
+    serving: str,
+    lake: str,
+    raw: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Feed the serving table, the lake and the raw archive from one stream.
+
+    The serving table gets the dated records, the lake all of them, and the
+    archive their unchanged payloads. Each micro-batch is one delivery in every
+    destination, so a batch replayed after a stop part-way leaves no gap and no
+    copy in any of them.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        load = f"{stream}-{batch_id}"
+        rows = parse_records(spread(batch)).select(*LOG_COLUMNS).persist()
+        try:
+            archive_rows(rows.where(F.col("time").isNotNull()), serving, load)
+            archive_rows(rows, lake, load)
+        finally:
+            rows.unpersist()
+        archive_records(batch, raw, load)
+
+    return (
+        records.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or LIVE_TRIGGER))
+        .start()
+    )
+
+
+def start_ingest_once(
+    records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Ingest into a log table that stores a payload sent twice only once, however far apart the copies arrive.
+
+    Equal payloads have equal times, so a batch is compared with the digests
+    stored for the days it touches, not with state that grows for ever. Records
+    without a time are all kept. Only one such stream may write to a table.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    schema = T.StructType([*INGEST_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in (DIGEST, LOAD_COLUMN)]])
+    records.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
+        *PARTITION_COLUMNS, LOAD_COLUMN
+    ).parquet(table_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = configure(batch.sparkSession)
+        load = f"{stream}-{batch_id}"
+        parsed = with_partitions(parse_records(spread(batch), keep=["value"]))
+        rows = parsed.withColumn(DIGEST, F.sha2("value", 256)).drop("value").persist()
+        try:
+            dated = rows.where(F.col("time").isNotNull())
+            first, last = dated.agg(F.min("log_date"), F.max("log_date")).first()
+            stored = spark.read.schema(schema).parquet(table_path)
+            stored = stored.where((F.col(LOAD_COLUMN) != load) & F.col("log_date").between(F.lit(first), F.lit(last)))
+            key = [*PARTITION_COLUMNS, DIGEST]
+            new = dated.dropDuplicates([DIGEST]).join(stored.select(*key), key, "left_anti")
+            undated = rows.where(F.col("time").isNull())
+            write_partitioned(new.select(*rows.columns).unionByName(undated), table_path, load=load)
+        finally:
+            rows.unpersist()
+
+    return (
+        records.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or LIVE_TRIGGER))
+        .start()
+    )
+
+
 def start_store_ingest(
     records: DataFrame,
     fmt: str,

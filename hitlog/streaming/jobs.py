@@ -10,24 +10,45 @@ same functions run continuously.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hitlog.functions.timeparse import instant
 from hitlog.functions.wire import parse_records
 from hitlog.operators.filters import time_range
 from hitlog.plans.dashboards import CHART_PANELS, stack_live_charts
-from hitlog.plans.ingest import read_log_table
+from hitlog.plans.ingest import backfill, read_log_table
 from hitlog.plans.reports import REVIEW_AS_OF
-from hitlog.schema import LOG_SCHEMA
+from hitlog.schema import LOG_SCHEMA, PARTITION_COLUMNS, RAW_ARCHIVE_SCHEMA
 from hitlog.session import configure, scratch_path
-from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_store, spread, stream_location
+from hitlog.sources.lake import read_partitioned
+from hitlog.sources.tables import (
+    LOG_MESSAGES,
+    LOG_STORE,
+    read_log_messages,
+    read_log_store,
+    spread,
+    stream_location,
+)
 from hitlog.sources.topic import read_messages_text, record_file_stream
 from hitlog.streaming import running
-from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest
+from hitlog.streaming.ingest import (
+    DRAIN_TRIGGER,
+    start_ingest,
+    start_ingest_once,
+    start_shared_ingest,
+    start_store_ingest,
+)
 from hitlog.streaming.live import start_live_refresh
 from hitlog.streaming.publish import start_publish_text
 
 STREAM_TOP_K = 10
 
+# Arrival times that the second part of the backlog covers.
+SECOND_BACKFILL = ("2025-01-23T08:00:00+00:00", "2025-01-23T16:00:00+00:00")
+
 
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record dump of a tables folder as a stream of topic records."""
@@ -59,15 +80,83 @@ def ingest_stream(
     return read_log_table(spark, path)
 
 
+def backfills_then_stream(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Load a backlog in two parts, let the stream go on in the same table, and repeat the second part."""
+    configure(spark)
+    path = table_path or scratch_path(spark, "log-table")
+    ck = checkpoint or scratch_path(spark, "stream-checkpoint")
+    records, arrival = read_log_messages(spark, tables_dir), F.col("timestamp")
+    start, end = (instant(t) for t in SECOND_BACKFILL)
+    backfill(records.where(arrival < start), path, "backfill-1")
+    backfill(records.where((arrival >= start) & (arrival < end)), path, "backfill-2")
+    rest = record_stream(spark, tables_dir).where(arrival.isNull() | (arrival >= end))
+    _finish(start_ingest(rest, path, ck, DRAIN_TRIGGER))
+    backfill(records.where((arrival >= start) & (arrival < end)), path, "backfill-2")
+    return read_log_table(spark, path)
+
+
+def ingest_without_retries(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream the records into a log table that keeps one row for a request sent several times."""
+    configure(spark)
+    path = table_path or scratch_path(spark, "requests-once")
+    ck = checkpoint or scratch_path(spark, "requests-once-checkpoint")
+    _finish(start_ingest_once(record_stream(spark, tables_dir), path, ck, DRAIN_TRIGGER))
+    return read_log_table(spark, path)
+
+
+def store_rows(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The rows that the ingest stream sends to a key-value serving store, here a Parquet folder."""
+    configure(spark)
+    path = table_path or scratch_path(spark, "store-rows")
+    ck = checkpoint or scratch_path(spark, "store-rows-checkpoint")
+    _finish(start_store_ingest(record_stream(spark, tables_dir), "parquet", {"path": path}, ck, DRAIN_TRIGGER))
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def records_per_store(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Feed the serving table, the lake and the raw archive from one stream, and count each by date and hour."""
+    configure(spark)
+    root = folder or scratch_path(spark, "stores")
+    ck = checkpoint or scratch_path(spark, "stores-checkpoint")
+    serving, lake, raw = (f"{root}/{name}" for name in ("serving", "lake", "raw"))
+    _finish(start_shared_ingest(record_stream(spark, tables_dir), serving, lake, raw, ck, DRAIN_TRIGGER))
+    arrived = read_partitioned(spark, raw, RAW_ARCHIVE_SCHEMA)
+    arrived = arrived.withColumnsRenamed({"arrive_date": "log_date", "arrive_hour": "log_hour"})
+    stores = {"serving": read_partitioned(spark, serving), "lake": read_partitioned(spark, lake), "raw": arrived}
+    counts = [
+        rows.groupBy(F.lit(name).alias("destination"), *PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
+        for name, rows in stores.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _running(spark: SparkSession, tables_dir: str, aggregate: running.RunningAggregate, label: str) -> DataFrame:
     configure(spark)
     store = scratch_path(spark, f"{label}-partials")
     ck = scratch_path(spark, f"{label}-checkpoint")
     records = record_stream(spark, tables_dir)
-    _finish(aggregate.start(records, store, ck, DRAIN_TRIGGER, per_batch=lambda batch: parse_records(spread(batch))))
+    _finish(aggregate.start(records, store, ck, DRAIN_TRIGGER, per_batch=parsed_batch))
     return aggregate.result(spark, store)
 
 
+def parsed_batch(batch: DataFrame) -> DataFrame:
+    """The log rows of one micro-batch of records, with their arrival ``timestamp``."""
+    return parse_records(spread(batch), keep=["timestamp"])
+
+
+def stream_late_rows_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per event minute of the records that arrived only after it had ended."""
+    return _running(spark, tables_dir, running.late_rows_by_minute(), "late-rows")
+
+
 def stream_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running requests per method over the message stream."""
     return _running(spark, tables_dir, running.method_counts(), "method-counts")

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
+from hitlog.operators.audit import dated_arrivals, lateness_measures
 from hitlog.streaming.ingest import LIVE_TRIGGER
 
 
@@ -37,7 +38,8 @@ class RunningAggregate:
     """A keyed aggregate maintained from a stream of parsed log rows.
 
     ``prepare`` selects and keys the rows of one batch, ``measures`` are
-    additive aggregates (counts and sums) of one batch, ``schema`` is the
+    additive aggregates (counts and sums) of one batch, or maxima for the
+    columns named in ``maxima``, ``schema`` is the
     schema of a partial result and ``finish`` turns summed partials into the
     reported result.
     """
@@ -49,12 +51,14 @@ class RunningAggregate:
         measures: list[Column],
         schema: T.StructType,
         finish: Callable[[DataFrame], DataFrame],
+        maxima: tuple[str, ...] = (),
     ):
         self.prepare = prepare
         self.keys = keys
         self.measures = measures
         self.schema = schema
         self.finish = finish
+        self.maxima = maxima
 
     def partial(self, rows: DataFrame) -> DataFrame:
         """The additive partial result of one batch of rows."""
@@ -91,10 +95,11 @@ class RunningAggregate:
         )
 
     def totals(self, spark: SparkSession, store: str) -> DataFrame:
-        """Partials summed per key."""
+        """Partials combined per key."""
         parts = spark.read.schema(self.schema).parquet(store)
-        sums = [F.sum(c).alias(c) for c in self.schema.fieldNames() if c not in self.keys]
-        return parts.groupBy(*self.keys).agg(*sums)
+        measures = [c for c in self.schema.fieldNames() if c not in self.keys]
+        combined = [(F.max if c in self.maxima else F.sum)(c).alias(c) for c in measures]
+        return parts.groupBy(*self.keys).agg(*combined)
 
     def result(self, spark: SparkSession, store: str) -> DataFrame:
         """The current reported result."""
@@ -175,6 +180,25 @@ def latency_per_minute() -> RunningAggregate:
     )
 
 
+def late_rows_by_minute() -> RunningAggregate:
+    """Records, late records and the largest delay per event minute; needs the records' ``timestamp``."""
+    return RunningAggregate(
+        prepare=dated_arrivals,
+        keys=["time_minute"],
+        measures=lateness_measures(),
+        schema=T.StructType(
+            [
+                T.StructField("time_minute", T.TimestampType()),
+                T.StructField("records", T.LongType()),
+                T.StructField("late_records", T.LongType()),
+                T.StructField("max_delay_seconds", T.DoubleType()),
+            ]
+        ),
+        finish=lambda totals: totals,
+        maxima=("max_delay_seconds",),
+    )
+
+
 def _error_shares(totals: DataFrame) -> DataFrame:
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     return totals.select("response", "count", share.alias("share")).orderBy(
