@@ -14,7 +14,7 @@ from hitlog.schema import LOG_SCHEMA, RECORD_SCHEMA
 from hitlog.session import configure
 from hitlog.sources.topic import read_messages_text, record_file_stream
 from hitlog.streaming import running
-from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest
+from hitlog.streaming.ingest import DRAIN_TRIGGER, start_ingest, start_ingest_once
 from hitlog.streaming.publish import start_publish_text
 
 # Made-up log messages for the test; the first four arrive late, after the other four.
@@ -225,3 +225,15 @@ def test_running_aggregate_over_several_micro_batches(spark, scratch):
     assert len(batches) == 3
     got = {r["method"]: r["count"] for r in aggregate.result(spark, store).collect()}
     assert got == {"GET": 4, "POST": 1, "PUT": 1}
+
+
+def test_repeated_requests_are_stored_once_across_batches(spark, scratch):
+    configure(spark)
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    numbered = list(enumerate(MESSAGES))
+    for name, items in (("d1", numbered[:6] + numbered[:2]), ("d2", numbered[2:] + numbered[6:])):
+        deliver(spark, landing, name, items)
+        start_ingest_once(record_file_stream(spark, f"{landing}/*"), table, ck, DRAIN_TRIGGER).awaitTermination()
+
+    backfill(records(spark, numbered[:6] + 2 * numbered[6:]), f"{scratch}/batch")
+    assert multiset(read_log_table(spark, table).drop("payload_sha256")) == multiset(read_log_table(spark, f"{scratch}/batch"))
