@@ -4,7 +4,8 @@ Rules look at one line at a time:
 
 * navigation: separators such as ``|`` or ``>`` make up a tenth of its words or more;
 * symbols: a fifth of its words or more end in runs of ``#*$%&`` or in ``!!``;
-* repetition: ten words or more, of which under a third are different;
+* repetition: ten words or more, of which under a third are different, counted in
+  spans of at most 200 words, or under a third are not copied from earlier in the line;
 * boilerplate: it contains a phrase that sites put on every page;
 * punctuation: five words or more, and no mark that ends a sentence.
 
@@ -32,6 +33,8 @@ from hitlog.llm.corpus import text_bytes
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOSS = 0.5
+SPAN_WORDS = 200  # the share of different words falls with length, so it is taken over spans
+COPY_WORDS = 10  # prose of any length hardly ever repeats so many words in a row
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -62,6 +65,26 @@ class Cleaned(NamedTuple):
     clean_text: str
 
 
+def repetitive(words: list[bytes]) -> bool:
+    """True when the words of a line say little new, however many they are."""
+    n = len(words)
+    if n < 10 or 3 * len(set(words)) >= n:
+        return False
+    spans = -(-n // SPAN_WORDS)
+    edges = [n * i // spans for i in range(spans + 1)]
+    if 3 * sum(len(set(words[a:b])) for a, b in zip(edges, edges[1:])) < n:
+        return True
+    seen: set[int] = set()
+    new, copied_to = n, 0
+    for start in range(n - COPY_WORDS + 1):
+        window = hash(tuple(words[start : start + COPY_WORDS]))
+        if window in seen:
+            new -= start + COPY_WORDS - max(start, copied_to)
+            copied_to = start + COPY_WORDS
+        seen.add(window)
+    return 3 * new < n
+
+
 def bad_line(line: bytes, words: list[bytes]) -> bool:
     """True when one of the line rules removes ``line``, whose words are given."""
     n = len(words)
@@ -70,7 +93,7 @@ def bad_line(line: bytes, words: list[bytes]) -> bool:
     if 10 * sum(map(line.count, (b"|", b">", b"\xc2\xbb", b"\xe2\x80\xa2"))) >= n:
         if 10 * sum(w in SEPARATORS for w in words) >= n:
             return True
-    if n >= 10 and 3 * len(set(words)) < n:
+    if repetitive(words):
         return True
     if 5 * len(NOISY_WORD.findall(line)) >= n:
         return True

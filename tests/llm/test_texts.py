@@ -72,6 +72,19 @@ def test_quality_rules(spark):
     assert quality.kept_documents(docs).columns == docs.columns
 
 
+def test_repetition_does_not_depend_on_length():
+    rng = random.Random(3)
+    common = [b"word%d" % i for i in range(2000)]
+    prose = rng.choices(common, [1 / (i + 5) for i in range(2000)], k=20_000)
+    assert 3 * len(set(prose)) < len(prose)
+    assert not quality.repetitive(prose)
+    assert quality.clean(b" ".join(prose) + b".").n_removed_words == 0
+    passage = prose[:500]
+    assert not quality.repetitive(passage * 2)
+    assert quality.repetitive(passage * 10)
+    assert quality.repetitive([b"buy", b"it", b"now"] * 2000)
+
+
 def test_repeated_words_equal_plain_count():
     rng = random.Random(2)
     for _ in range(200):
