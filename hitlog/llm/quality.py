@@ -6,9 +6,13 @@ Rules look at one line at a time:
 * symbols: a fifth of its words or more end in runs of ``#*$%&`` or in ``!!``;
 * repetition: ten words or more, of which under a third are different, counted in
   spans of at most 200 words, or under a third are not copied from earlier in the line;
-* boilerplate: it contains a phrase that sites put on every page;
+* boilerplate: phrases that sites put on every page make up a sixth of its words or more;
 * punctuation: five words or more, and no mark that ends a sentence.
 
+The last two look at the whole paragraph where text is wrapped at a fixed width:
+a line without such a mark goes on in the next one if that line's first word
+would not have fitted in the width.
+
 Lines without a word are kept as they are. A document is rejected when the
 removed lines held more than ``max_loss`` of its words, or when it fails the
 basic limits: fewer than 50 words, or over half of its words in three-word
@@ -21,6 +25,7 @@ verdicts; no rule looks beyond one document.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +40,7 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOSS = 0.5
 SPAN_WORDS = 200  # the share of different words falls with length, so it is taken over spans
 COPY_WORDS = 10  # prose of any length hardly ever repeats so many words in a row
+MAX_WIDTH = 132  # characters; longer lines are not wrapped at a fixed width
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -85,8 +91,35 @@ def repetitive(words: list[bytes]) -> bool:
     return 3 * new < n
 
 
-def bad_line(line: bytes, words: list[bytes]) -> bool:
-    """True when one of the line rules removes ``line``, whose words are given."""
+def open_line(line: bytes, words: list[bytes]) -> bool:
+    """True when ``line`` is long enough for a sentence and has no mark that ends one."""
+    return len(words) >= 5 and not SENTENCE_END.search(line.rstrip())
+
+
+def line_width(line: bytes) -> int:
+    return len(line.rstrip().decode("utf-8", "replace"))
+
+
+def paragraphs(lines: list[bytes], words: list[list[bytes]]) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of each line with those that it is wrapped into; most lines stand alone."""
+    start = block_end = width = 0
+    for i, line in enumerate(lines):
+        if i + 1 < len(lines) and words[i + 1] and open_line(line, words[i]):
+            if i >= block_end:  # the lines up to the next empty one share a width
+                block_end = next((k for k in range(i, len(lines)) if not words[k]), len(lines))
+                first = i
+                while first and words[first - 1]:
+                    first -= 1
+                width = max(line_width(lines[k]) for k in range(first, block_end) if len(words[k]) > 1)
+            needed = line_width(line) + 1 + line_width(words[i + 1][0])
+            if width <= MAX_WIDTH and needed > width:
+                continue
+        yield start, i + 1
+        start = i + 1
+
+
+def bad_line(line: bytes, words: list[bytes], paragraph: bytes, paragraph_open: bool) -> bool:
+    """True when one of the line rules removes ``line``, whose words and paragraph are given."""
     n = len(words)
     if n == 0:
         return False
@@ -97,9 +130,10 @@ def bad_line(line: bytes, words: list[bytes]) -> bool:
         return True
     if 5 * len(NOISY_WORD.findall(line)) >= n:
         return True
-    if BOILERPLATE.search(line):
+    phrases = BOILERPLATE.findall(line)
+    if phrases and 6 * sum(len(p.split()) for p in phrases) >= len(paragraph.split()):
         return True
-    return n >= 5 and not SENTENCE_END.search(line.rstrip())
+    return paragraph_open and open_line(line, words)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -132,17 +166,21 @@ def clean(text: bytes) -> Cleaned:
     seen: set[bytes] = set()
     kept, words = [], []
     duplicates = removed_lines = removed_words = 0
-    for line in text.split(b"\n"):
-        own = line.split()
-        words += own
-        if own:
-            duplicates += line in seen
-            seen.add(line)
-        if bad_line(line, own):
-            removed_lines += 1
-            removed_words += len(own)
-        else:
-            kept.append(line)
+    lines = text.split(b"\n")
+    line_words = [line.split() for line in lines]
+    for start, end in paragraphs(lines, line_words):
+        paragraph = b"\n".join(lines[start:end])
+        paragraph_open = not SENTENCE_END.search(paragraph.rstrip())
+        for line, own in zip(lines[start:end], line_words[start:end]):
+            words += own
+            if own:
+                duplicates += line in seen
+                seen.add(line)
+            if bad_line(line, own, paragraph, paragraph_open):
+                removed_lines += 1
+                removed_words += len(own)
+            else:
+                kept.append(line)
     return Cleaned(
         len(words),
         len(decoded) - sum(map(decoded.count, SPACES)),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,24 @@ def test_repetition_does_not_depend_on_length():
     assert quality.repetitive([b"buy", b"it", b"now"] * 2000)
 
 
+def test_a_phrase_removes_only_lines_that_say_little_else():
+    prose = " ".join(f"word{i}" for i in range(300))
+    assert quality.clean(f"{prose} read more {prose}.".encode()).n_removed_words == 0
+    assert quality.clean(b"Click here to read more about it.").n_removed_lines == 1
+    assert quality.clean(b"All rights reserved.").n_removed_lines == 1
+
+
+def test_wrapped_prose_keeps_its_lines():
+    rng = random.Random(4)
+    sentences = [" ".join("x" * rng.randrange(1, 12) for _ in range(25)) + "." for _ in range(20)]
+    wrapped = "\n\n".join(textwrap.fill(" ".join(sentences[i : i + 4]), 72) for i in range(0, 20, 4))
+    assert quality.clean(wrapped.encode()).n_removed_lines == 0
+    cut = wrapped.replace(".", "")
+    assert quality.clean(cut.encode()).n_removed_words > 450
+    items = "\n".join(f"item {i} of the list {'x' * (i * 7 % 40)}" for i in range(20))
+    assert quality.clean(items.encode()).n_removed_lines == 20
+
+
 def test_repeated_words_equal_plain_count():
     rng = random.Random(2)
     for _ in range(200):
