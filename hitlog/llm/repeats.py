@@ -92,7 +92,7 @@ class Block:
         self.bytes = row["texts"]
         text = np.frombuffer(self.bytes, np.uint8)
         self.anchors = self.contexts = np.zeros(0, np.uint64)
-        self.low = self.high = self.place = np.zeros(0, np.int64)
+        self.low = self.high = self.place = self.first = np.zeros(0, np.int64)
         self.hash = RollingHash(text)
         if len(text) < length:
             return
@@ -111,6 +111,11 @@ class Block:
         order = np.argsort(grams[at], kind="stable")
         self.anchors, self.contexts = grams[at][order], context[order]
         self.low, self.high, self.place = low[order], high[order], place[low][order]
+        # Copies within the block are settled here, so that others see each context once a block.
+        by_context = np.lexsort((self.low - self.offsets[self.place], self.doc_ids[self.place], self.contexts, self.anchors))
+        sorted_anchors, sorted_contexts = self.anchors[by_context], self.contexts[by_context]
+        new = np.append(True, (np.diff(sorted_anchors) != 0) | (np.diff(sorted_contexts) != 0))
+        self.first = np.sort(by_context[new])
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -233,11 +238,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROW
         for frame in frames:
             for _, row in frame.iterrows():
                 b = Block(row, length)
-                edges = np.searchsorted(b.anchors, np.array([i * width for i in range(buckets)], np.uint64))
-                own = (b.anchors, b.contexts, b.doc_ids[b.place], b.low - b.offsets[b.place])
+                anchors, place = b.anchors[b.first], b.place[b.first]
+                edges = np.searchsorted(anchors, np.array([i * width for i in range(buckets)], np.uint64))
+                own = (anchors, b.contexts[b.first], b.doc_ids[place], b.low[b.first] - b.offsets[place])
                 rows = [
                     (k, b.number, *(planes(x[i:j]) for x in own))
-                    for k, (i, j) in enumerate(zip(edges, [*edges[1:], len(b.anchors)])) if i < j
+                    for k, (i, j) in enumerate(zip(edges, [*edges[1:], len(anchors)])) if i < j
                 ]
                 yield pd.DataFrame(rows, columns=["bucket", "block", "anchors", "contexts", "doc_ids", "starts"])
 
@@ -248,7 +254,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROW
 
     def apply(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(block.iloc[0], length)
-        known = np.frombuffer(b"".join(answers.sort_values("bucket")["known"]), np.uint8)
+        known = np.full(len(b.anchors), COPIED, np.uint8)
+        known[b.first] = np.frombuffer(b"".join(answers.sort_values("bucket")["known"]), np.uint8)
         rows, by_place = [], np.argsort(b.place, kind="stable")
         edges = np.searchsorted(b.place[by_place], np.arange(len(b.lengths) + 1))
         for place, (doc_id, offset, size) in enumerate(zip(b.doc_ids.tolist(), b.offsets.tolist(), b.lengths.tolist())):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from hitlog.llm import repeats
@@ -49,3 +51,16 @@ def test_equals_plain_version(spark, crowded):
 
 def test_empty_table(spark):
     assert repeats.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_block_asks_about_each_context_once():
+    texts = [b"one short text that very many documents copy word for word " * 2] * 500 + [b"a" * 20_000]
+    row = {
+        "block": 0,
+        "doc_ids": np.arange(len(texts))[::-1].astype(np.int64).tobytes(),
+        "lengths": np.array([len(t) for t in texts], np.int64).tobytes(),
+        "texts": b"".join(texts),
+    }
+    block = repeats.Block(pd.Series(row), 100)
+    assert len(block.anchors) > 10_000 and len(block.first) < 10
+    assert set(block.doc_ids[block.place[block.first]]) == {0, 1}
