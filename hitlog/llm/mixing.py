@@ -1,12 +1,13 @@
-"""Mixing sources towards target weights by apportioning blocks of equal word count.
+"""Mixing sources towards target weights by apportioning words.
 
 Every source gets a target number of words by its weight, at most
 ``max_repeats`` times what it has; what a full source cannot take is shared
-again by weight. Documents fall into shards by hash. In each shard, blocks of
-``block_words`` words go to the sources by highest quotient target / (2k - 1),
-k = 1, 2, ... (Sainte-Laguë), which gives each source a whole number of blocks.
-A source's documents in a shard lie end to end in seeded order; whole rounds of
-its blocks are taken first, the rest is a run of blocks from a seeded start.
+again by weight. The words of the mix go to the sources by highest quotient
+target / (2k - 1), k = 1, 2, ... (Sainte-Laguë), which gives each source a whole
+number of words. Documents fall into shards by hash. Each shard gives its part of
+a source's words; what rounding leaves over is carried to the source's next shard.
+A source's documents in a shard lie end to end in seeded order; they are taken
+whole as often as possible, the rest is a run of words from a seeded start.
 
 All steps are DataFrame operations. A document without words takes no part
 (``taken`` 0). NULL is a source like any other. Equal input gives an equal mix,
@@ -23,7 +24,7 @@ from hitlog.operators.ranking import numbered
 
 TOTAL_RATIO = 1.5
 MAX_REPEATS = 2
-BLOCK_WORDS = 100
+BLOCK_WORDS = 100  # runs start at multiples of this
 SHARD_WORDS = 250_000
 SEED = 17
 
@@ -60,36 +61,31 @@ def source_targets(sources: DataFrame, total_ratio: float, max_repeats: float) -
         full = full | (share > limit)
 
 
-def seats(cells: DataFrame, block_words: int) -> DataFrame:
-    """Add ``blocks`` to ``(shard, source, cell_target, ...)``: Sainte-Laguë seats within each shard.
+def seats(sources: DataFrame) -> DataFrame:
+    """Add ``words`` to ``(source, target, ...)``: Sainte-Laguë seats of one word each.
 
     Rounding the quotas for slightly fewer and slightly more seats than there
     are brackets each source's result, so only a few quotients per source are
-    ranked, not one per block.
+    ranked, not one per word.
     """
-    shard = Window.partitionBy("shard")
-    total, sources = F.sum("cell_target").over(shard), F.count(F.lit(1)).over(shard)
-    quota = F.col("cell_target") / F.col("total")
-    bracketed = (
-        cells.withColumn("total", total)
-        .withColumn("half", sources / 2)
-        .withColumn("seats", F.round(F.col("total") / block_words))
-        .withColumn("least", F.greatest(F.lit(0), F.floor(quota * (F.col("seats") - F.col("half")) + 0.5)))
-        .withColumn("most", F.floor(quota * (F.col("seats") + F.col("half")) + 0.5) + 1)
+    sums = sources.agg(F.sum("target"), F.count(F.lit(1))).first()
+    total, half = sums[0] or 0.0, sums[1] / 2
+    quota = F.col("target") / F.lit(total or 1.0)
+    bracketed = frozen(
+        sources.withColumn("least", F.greatest(F.lit(0), F.floor(quota * (round(total) - half) + 0.5)))
+        .withColumn("most", F.floor(quota * (round(total) + half) + 0.5) + 1)
     )
-    open_seats = F.col("seats") - F.sum("least").over(shard)
-    candidates = bracketed.withColumn("open_seats", open_seats).withColumn(
-        "k", F.explode(F.sequence(F.col("least") + 1, F.col("most")))
-    )
-    quotient = F.col("cell_target") / (2 * F.col("k") - 1)
-    best = Window.partitionBy("shard").orderBy(quotient.desc(), F.col("source").asc_nulls_last())
-    won = (F.row_number().over(best) <= F.col("open_seats")).cast("long")
-    own = [F.col(c) for c in cells.columns]
+    open_seats = round(total) - (bracketed.agg(F.sum("least")).first()[0] or 0)
+    candidates = bracketed.withColumn("k", F.explode(F.sequence(F.col("least") + 1, F.col("most"))))
+    quotient = F.col("target") / (2 * F.col("k") - 1)
+    order = [quotient.desc(), F.col("source").asc_nulls_last()]
+    won = (F.col("place") <= open_seats).cast("long")
+    own = [F.col(c) for c in sources.columns]
     return (
-        candidates.withColumn("won", won)
+        numbered(candidates, order, "place")
         .groupBy(*own, "least")
-        .agg(F.sum("won").alias("won"))
-        .select(*own, (F.col("least") + F.col("won")).alias("blocks"))
+        .agg(F.sum(won).alias("won"))
+        .select(*own, (F.col("least") + F.col("won")).alias("words"))
     )
 
 
@@ -121,7 +117,7 @@ def mix(
         .join(weighted, F.col("t.source").eqNullSafe(F.col("w.source")))
         .select("t.source", "source_size", "weight")
     )
-    targets = source_targets(sources, total_ratio, max_repeats)
+    targets = frozen(seats(source_targets(sources, total_ratio, max_repeats)))
 
     words = sources.agg(F.sum("source_size")).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(words // shard_words + 1))
@@ -129,21 +125,18 @@ def mix(
     cells = (
         dealt.groupBy("shard", "source").agg(F.sum("size").alias("cell_words")).alias("c")
         .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-        .select("shard", "t.source", "cell_words", "source_size", "target")
-        .withColumn(
-            "cell_target",
-            F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_words") / F.col("source_size")).otherwise(0.0),
-        )
+        .select("shard", "t.source", "cell_words", "source_size", "target", "words")
     )
-    available = F.greatest(F.ceil(F.col("cell_words") / block_words), F.lit(1))
+    so_far = F.sum("cell_words").over(Window.partitionBy("source").orderBy("shard"))
+    ratio = F.col("words") / F.greatest("source_size", F.lit(1))
+    held = F.greatest("cell_words", F.lit(1))
+    due = F.round(ratio * F.col("so_far")) - F.round(ratio * (F.col("so_far") - F.col("cell_words")))
     quotas = (
-        seats(cells, block_words)
-        .withColumn("available", available)
-        .withColumn("blocks", F.least("blocks", max_repeats * F.col("available")))
-        .withColumn("rounds", F.floor(F.col("blocks") / F.col("available")))
-        .withColumn("run", (F.col("blocks") % F.col("available")) * block_words)
-        .withColumn("low", F.pmod(F.xxhash64("shard", "source", F.lit(seed)), F.col("available")) * block_words)
-        .withColumn("turn", F.col("available") * block_words)
+        cells.withColumn("so_far", so_far)
+        .withColumn("due", F.least(due.cast("long"), max_repeats * F.col("cell_words")))
+        .withColumn("rounds", F.floor(F.col("due") / held))
+        .withColumn("run", F.col("due") % held)
+        .withColumn("low", F.pmod(F.xxhash64("shard", "source", F.lit(seed)), F.ceil(held / block_words)) * block_words)
     )
 
     order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
@@ -151,8 +144,8 @@ def mix(
     start, end, low = F.col("end") - F.col("size"), F.col("end"), F.col("low")
     high = low + F.col("run")
     first = overlap(start, end, low, high)
-    # A run past the last block goes on at the first one.
-    second = overlap(start, end, F.lit(0), high - F.col("turn"))
+    # A run past the last word goes on at the first one.
+    second = overlap(start, end, F.lit(0), high - F.col("cell_words"))
     same = (F.col("d.shard") == F.col("q.shard")) & F.col("d.source").eqNullSafe(F.col("q.source"))
     return (
         placed.alias("d").join(quotas.alias("q"), same)
