@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.llm import bpe, corpus, fuzzy_lines, katz, mixing, neighbours, packing, quality, repeats, sharding, simhash
+from hitlog.llm import alignment, bpe, corpus, fuzzy_lines, katz, mixing, neighbours, packing, quality, repeats, sharding, simhash
 
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -19,9 +19,9 @@ SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
 
-def vocabulary_file(path: str | None = None) -> str:
-    """``path``, or the 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """``path``, or the vocabulary ``name`` in the folder that TOKENIZER_DIR names, by default 50k byte-level."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -119,3 +119,9 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut each document, and how common its pairs of tokens are."""
+    a, b = vocabulary_file(), vocabulary_file(name="piece_bpe_32k.model")
+    return alignment.alignments(corpus.documents(spark, tables_dir), a, b)
