@@ -38,14 +38,16 @@ from hitlog.llm.corpus import stored, text_bytes
 from hitlog.llm.packing import encoder
 from hitlog.llm.perfect_hash import PerfectHash, mixed
 
-# From a space behind a word to the next such place; white space at the very end goes with the last piece.
-PIECE = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \s*\Z)?")
+# Texts are cut at each space behind a word, which begins the next piece; white space at the very end makes no piece.
+PIECE = re.compile(r" (\s*\S*(?:[^\S ]\s*\S*)*(?: \s*\Z)?)")
+NOT_AT_EVERY_SPACE = re.compile(r"\s |\s\Z")
 
 BUCKETS = 256
 BUCKET_SEED = 1 << 20  # a hash apart from those inside a bucket
 FAN_IN = 64  # tasks whose counts are merged at once
 LOOKUP_PAIRS = 1 << 23  # counts that one pass over the documents looks up, 16 bytes each
-REMEMBERED_CHARS = 1 << 23  # of the pieces whose alignment a task keeps
+PART_BYTES = 1 << 22
+REMEMBERED_CHARS = 1 << 22  # of the pieces whose alignment a task keeps
 
 PAIR_COUNTS = "block long, bucket int, pairs binary, counts binary"
 HASHES = "bucket int, sizes binary, words binary, pairs binary"
@@ -62,14 +64,15 @@ class ByteLevel:
         self.bytes = [self.encoder.decode_single_token_bytes(i) for i in range(self.encoder.n_vocab)]
         self.lengths = np.array(list(map(len, self.bytes)))
 
-    def cut(self, pieces: list[str], joined: int) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of pieces, laid end to end, and how many each piece has.
+    def cut(self, pieces: list[str], whole_texts: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of pieces, each with a space before it, and how many each piece has.
 
-        No token would span two of the first ``joined`` pieces.
+        Pieces are encoded joined, as long as no token could span two of them.
         """
-        runs = ["".join(pieces[:joined]), *pieces[joined:]]
+        ends = [i for i, p in enumerate(pieces, 1) if whole_texts or p[-1:].isspace()]
+        runs = [" " + " ".join(pieces[i:j]) for i, j in zip([0, *ends], [*ends, len(pieces)]) if i < j]
         ids = np.concatenate([self.encoder.encode_to_numpy(r, disallowed_special=()) for r in runs]).astype(np.int64)
-        ends = np.cumsum([len(p.encode()) for p in pieces])
+        ends = np.cumsum([1 + len(p.encode()) for p in pieces])
         return ids, np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right"), prepend=0)
 
 
@@ -86,41 +89,56 @@ class SentencePiece:
         self.lengths = np.array(list(map(len, self.bytes)))
         self.cuts_words = not any(b" " in b.lstrip(b" ") for b in self.bytes)
 
-    def cut(self, pieces: list[str], joined: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.model.encode([p[1:] for p in pieces], num_threads=1)
+    def cut(self, pieces: list[str], whole_texts: bool) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.model.encode(pieces, num_threads=1)
         return np.fromiter(itertools.chain.from_iterable(ids), np.int64), np.array(list(map(len, ids)))
 
 
+@functools.cache
 def tokenizer(path: str) -> ByteLevel | SentencePiece:
     return SentencePiece(path) if path.endswith(".model") else ByteLevel(path)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order (faster than ``np.unique`` for short arrays)."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``start`` to ``start + size - 1`` of each span, one span after another."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+class Numbers(dict[str, int]):
+    """Numbers pieces in the order in which they are first asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class Aligner:
     """Aligns texts under two vocabulary files, ``a`` and ``b``, and remembers the pieces it has seen.
 
-    Piece ``at[piece]`` has the links ``links[starts[i]:starts[i] + sizes[i]]``,
-    each ``a << 32 | b`` of two token ids, and the counts of tokens and groups in
-    ``table[i]``. ``groups[i]`` spells its groups as ``a1,a2|b1;a3|b2``. Number
-    -1 stands for pieces that a tokenizer changes.
+    Piece ``i`` has the links ``links[starts[i]:starts[i] + sizes[i]]``, each
+    ``a << 32 | b`` of two token ids, and its numbers of tokens and groups in
+    ``table[i]``, all zero for a piece that a tokenizer changes. If ``spell`` is
+    set, ``groups[i]`` spells its groups as ``a1,a2|b1;a3|b2``.
     """
 
-    def __init__(self, a: str, b: str) -> None:
-        self.a, self.b = tokenizer(a), tokenizer(b)
+    def __init__(self, a: str, b: str, spell: bool) -> None:
+        self.a, self.b, self.spell = tokenizer(a), tokenizer(b), spell
         self.cuts_words = self.a.cuts_words and self.b.cuts_words
         self.names = [
             np.array([f"{i}{end}" for end in ends for i in range(len(side.bytes))], object)
             for side, ends in ((self.a, ",|"), (self.b, ",;\n"))
+            if spell
         ]
         self.forget()
 
     def forget(self) -> None:
-        self.at: dict[str, int] = {}
-        self.chars = 0
+        self.numbers, self.chars = Numbers(), 0
         self.links, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
         self.table = np.zeros((0, 3), np.int64)
         self.groups: list[str] = []
@@ -129,58 +147,72 @@ class Aligner:
         """The numbers of each text's pieces, none for an empty text."""
         if self.chars > REMEMBERED_CHARS:
             self.forget()
-        spaced = [" " + t.decode("utf-8", "replace") if t else "" for t in texts]
-        pieces = [PIECE.findall(t) for t in spaced] if self.cuts_words else [[t] if t else [] for t in spaced]
-        self.learn(list(set().union(*pieces) - self.at.keys()))
-        return [np.fromiter(map(self.at.__getitem__, p), np.int64, len(p)) for p in pieces]
+        known, found = len(self.numbers), []
+        for text in map(bytes.decode, texts):
+            if not text:
+                pieces = []
+            elif not self.cuts_words:
+                pieces = [text]
+            elif NOT_AT_EVERY_SPACE.search(text) or text[0] == " ":
+                pieces = PIECE.findall(" " + text)
+            else:
+                pieces = text.split(" ")
+            found.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces)))
+        if len(self.numbers) > known:
+            self.learn(list(itertools.islice(self.numbers, known, None)))
+        return found
 
     def learn(self, pieces: list[str]) -> None:
-        """Align new pieces."""
-        if not pieces:
-            return
-        pieces.sort(key=lambda p: p[-1].isspace())
-        joined = sum(not p[-1].isspace() for p in pieces) if self.cuts_words else 0
-        (a, sizes_a), (b, sizes_b) = self.a.cut(pieces, joined), self.b.cut(pieces, joined)
-        raw = [p.encode() for p in pieces]
-        text = b"".join(raw)
-        changed = set()
-        for side, ids, sizes in ((self.a, a, sizes_a), (self.b, b, sizes_b)):
-            tokens = [side.bytes[i] for i in ids.tolist()]
-            if b"".join(tokens) != text:
+        """Align new pieces, laid end to end with a space before each."""
+        raw, both = [b" " + p.encode() for p in pieces], []
+        for side in (self.a, self.b):
+            ids, sizes = side.cut(pieces, not self.cuts_words)
+            both.append((ids, sizes, [side.bytes[i] for i in ids.tolist()]))
+        self.chars += sum(map(len, raw))
+        changed = np.zeros(len(pieces), bool)
+        for _, sizes, tokens in both:
+            if b"".join(tokens) != b"".join(raw):
                 ends = np.cumsum(sizes).tolist()
-                bounds = zip(pieces, raw, [0, *ends], ends)
-                changed |= {p for p, r, start, end in bounds if b"".join(tokens[start:end]) != r}
-        if changed:
-            self.at |= dict.fromkeys(changed, -1)
-            return self.learn([p for p in pieces if p not in changed])
+                changed |= [b"".join(tokens[i:j]) != r for i, j, r in zip([0, *ends], ends, raw)]
+        (a, sizes_a), (b, sizes_b) = ((ids[np.repeat(~changed, n)], np.where(changed, 0, n)) for ids, n, _ in both)
+        piece_ends = np.cumsum(np.where(changed, 0, list(map(len, raw))))
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        piece_ends = np.cumsum(list(map(len, raw)))
-        ends = np.union1d(ends_a, ends_b)
-        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        sizes = np.diff(np.searchsorted(ends, piece_ends, "right"), prepend=0)
-        self.at |= {p: len(self.sizes) + i for i, p in enumerate(pieces)}
-        self.chars += len(text)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        last = np.diff(ends, append=-1) != 0
+        shared, ends = ends[~last], ends[last]
+        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        sizes, n_groups = (np.diff(np.searchsorted(e, piece_ends, "right"), prepend=0) for e in (ends, shared))
         self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
-        self.links = np.concatenate([self.links, links])
-        n_groups = np.diff(np.searchsorted(both, piece_ends, "right"), prepend=0)
+        self.links = np.concatenate([self.links, a[at_a] << 32 | b[at_b]])
         self.table = np.concatenate([self.table, np.stack([sizes_a, sizes_b, n_groups], 1)])
-        # Each group's tokens of a, then those of b, with the sign that follows each.
-        before_a, before_b = (np.append(0, np.searchsorted(e, both, "right")) for e in (ends_a, ends_b))
-        at_a = np.arange(len(a)) + before_b[np.searchsorted(both, ends_a)]
-        at_b = np.arange(len(b)) + before_a[np.searchsorted(both, ends_b) + 1]
-        spelt = np.empty(len(a) + len(b), object)
-        spelt[at_a] = self.names[0][a + len(self.a.bytes) * np.isin(ends_a, both)]
-        last = np.isin(ends_b, both).astype(np.int64) + np.isin(ends_b, piece_ends)
-        spelt[at_b] = self.names[1][b + len(self.b.bytes) * last]
-        self.groups += "".join(spelt.tolist()).split("\n")[:-1]
+        if self.spell:
+            spelt = iter(self.spelt(a, b, ends_a, ends_b, shared, piece_ends))
+            self.groups += [next(spelt) if n else "" for n in sizes.tolist()]
 
+    def spelt(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, shared: np.ndarray, piece_ends: np.ndarray) -> list[str]:
+        """The groups of each piece, from the tokens, the places where they end, and those that both share."""
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        closes_a, closes_b = shared[group_a] == ends_a, shared[group_b] == ends_b
+        before_b = np.append(0, np.flatnonzero(closes_b) + 1)  # tokens of b before each group
+        upto_a = np.flatnonzero(closes_a) + 1
+        signs = np.empty(len(a) + len(b), object)
+        signs[np.arange(len(a)) + before_b[group_a]] = self.names[0][a + len(self.a.bytes) * closes_a]
+        piece_closes = piece_ends[np.searchsorted(piece_ends, ends_b)] == ends_b
+        signs[np.arange(len(b)) + upto_a[group_b]] = self.names[1][b + len(self.b.bytes) * (1 * closes_b + piece_closes)]
+        return "".join(signs.tolist()).split("\n")[:-1]
+
+
+@functools.lru_cache(maxsize=1)
+def aligner(a: str, b: str, spell: bool = True) -> Aligner:
+    """The aligner of two vocabulary files; each Python worker keeps one."""
+    return Aligner(a, b, spell)
 
-@functools.cache
-def aligner(a: str, b: str) -> Aligner:
-    """The aligner of two vocabulary files, loaded once in each Python worker."""
-    return Aligner(a, b)
+
+def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A batch in parts of bounded text."""
+    part = batch["text"].map(len).cumsum() // PART_BYTES
+    return (rows for _, rows in batch.groupby(part))
 
 
 def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,14 +229,14 @@ def count_pairs(a: str, b: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     """For ``mapInPandas``: a task's different pairs and how many of its documents hold each, by bucket."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        both = aligner(a, b)
+        both = aligner(a, b, spell=False)
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(parts, batches)):
             found = [pairs]
             for numbers in both.read(batch["text"]):
-                numbers = np.unique(numbers)
-                if len(numbers) and numbers[0] >= 0:
-                    found.append(np.unique(both.links[spans(both.starts[numbers], both.sizes[numbers])]))
+                numbers = distinct(numbers)
+                if both.sizes[numbers].all():
+                    found.append(distinct(both.links[spans(both.starts[numbers], both.sizes[numbers])]))
             once = np.ones(sum(map(len, found[1:])), np.int64)
             pairs, counts = summed(found, [counts, once])
         if not len(pairs):
@@ -334,26 +366,27 @@ def measure(a: str, b: str, rows: Broadcast, best: Broadcast, keep_text: bool) -
         both, lookup, highest = aligner(a, b), Lookup(rows.value), best.value
         both.forget()
         counted = np.zeros((0, 2), np.int64)  # of each piece: links that are the best of their token, sum of counts
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(parts, batches)):
             texts = both.read(batch["text"])
-            if len(counted) > len(both.sizes):
+            if len(counted) > len(both.sizes) or not len(both.sizes):
                 counted = counted[:0]
-            starts = both.starts[len(counted) :]
-            if len(starts):
-                links = both.links[starts[0] :]
+            at = slice(len(counted), None)
+            if len(both.sizes[at]):
+                links = both.links[both.starts[at][0] :]
                 counts = lookup.counts(links)
-                sums = [np.add.reduceat(x, starts - starts[0]) for x in (1 * (counts == highest[links >> 32]), counts)]
-                counted = np.concatenate([counted, np.stack(sums, 1)])
+                sums = [np.append(0, np.cumsum(x)) for x in (counts == highest[links >> 32], counts)]
+                ends = np.cumsum(both.sizes[at])
+                counted = np.concatenate([counted, np.stack([x[ends] - x[ends - both.sizes[at]] for x in sums], 1)])
             measured, digests = np.zeros((len(texts), len(MEASURES)), np.int64), []
             for i, at in enumerate(texts):
-                if not len(at) or at.min() < 0:
+                if not len(at) or not both.sizes[at].all():
                     digests.append("")
                     continue
                 measured[i, :3] = both.table[at].sum(axis=0)
                 measured[i, 3] = both.sizes[at].sum()
                 measured[i, 4:] = counted[at].sum(axis=0)
                 digests.append(hashlib.sha256(";".join([both.groups[x] for x in at.tolist()]).encode()).hexdigest())
-            out = pd.DataFrame(measured, columns=MEASURES)
+            out = pd.DataFrame(measured, columns=MEASURES, index=batch.index)
             out["groups_sha256"], out["doc_id"] = digests, batch["doc_id"]
             out["n_best"] += batch["n_best"]
             out["count_sum"] += batch["count_sum"]
