@@ -16,7 +16,7 @@ from hitlog.plans.ingest import backfill, read_log_table
 from hitlog.schema import RAW_ARCHIVE_SCHEMA
 from hitlog.session import configure, scratch_path
 from hitlog.sources import lake, topic
-from hitlog.sources.tables import read_log_messages, read_log_store
+from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_messages, read_log_store
 
 # The day the lake reports cover: the day of the 2025-01-20 14:00 burst.
 LAKE_DAY_START = "2025-01-20T00:00:00+00:00"
@@ -28,7 +28,7 @@ def ingest_batch(spark: SparkSession, tables_dir: str, table_path: str | None =
     """Backfill the log table from the whole topic dump and read the table back."""
     configure(spark)
     path = table_path or scratch_path(spark, "log-table")
-    backfill(read_log_messages(spark, tables_dir), path)
+    backfill(read_log_messages(spark, tables_dir), path, LOG_MESSAGES)
     return read_log_table(spark, path)
 
 
@@ -36,7 +36,7 @@ def lake_archive(spark: SparkSession, tables_dir: str, lake_path: str | None = N
     """Archive every stored row into the date/hour lake and read the lake back."""
     configure(spark)
     path = lake_path or scratch_path(spark, "lake")
-    lake.archive_rows(read_log_store(spark, tables_dir), path)
+    lake.archive_rows(read_log_store(spark, tables_dir), path, LOG_STORE)
     return lake.read_lake(spark, path)
 
 
@@ -45,7 +45,7 @@ def _archived_lake(spark: SparkSession, tables_dir: str, lake_path: str | None)
     if lake_path:
         return lake_path
     path = scratch_path(spark, "lake")
-    lake.archive_rows(read_log_store(spark, tables_dir), path)
+    lake.archive_rows(read_log_store(spark, tables_dir), path, LOG_STORE)
     return path
 
 
@@ -68,7 +68,7 @@ def raw_message_archive(spark: SparkSession, tables_dir: str, archive_path: str
     """Keep every raw record, partitioned by arrival date and hour, and read the archive back."""
     configure(spark)
     path = archive_path or scratch_path(spark, "raw-archive")
-    lake.archive_records(read_log_messages(spark, tables_dir), path)
+    lake.archive_records(read_log_messages(spark, tables_dir), path, LOG_MESSAGES)
     return lake.read_partitioned(spark, path, RAW_ARCHIVE_SCHEMA)
 
 

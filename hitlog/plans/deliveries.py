@@ -16,7 +16,7 @@ from hitlog.schema import LOG_COLUMNS, LOG_SCHEMA
 from hitlog.session import configure, scratch_path
 from hitlog.sources import lake
 from hitlog.sources.extract import read_extract_csv, type_extract, write_extract_csv
-from hitlog.sources.tables import read_log_messages, read_log_store, spread
+from hitlog.sources.tables import LOG_MESSAGES, LOG_STORE, read_log_messages, read_log_store, spread
 
 
 def delivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +28,10 @@ def lake_with_delivery(spark: SparkSession, tables_dir: str, lake_path: str | No
     """Add the record dump to a lake that holds the stored rows, then deliver it again, which changes nothing."""
     configure(spark)
     path = lake_path or scratch_path(spark, "lake")
-    lake.archive_rows(read_log_store(spark, tables_dir), path)
+    lake.archive_rows(read_log_store(spark, tables_dir), path, LOG_STORE)
     delivery = delivered_rows(spark, tables_dir)
     for _ in range(2):
-        lake.archive_rows(delivery, path)
+        lake.archive_rows(delivery, path, LOG_MESSAGES)
     return lake.read_lake(spark, path)
 
 
@@ -43,8 +43,9 @@ def updated_minute_summary(spark: SparkSession, tables_dir: str, summary_path: s
     """
     configure(spark)
     path = summary_path or scratch_path(spark, "minute-summary")
-    for rows in (read_log_store(spark, tables_dir), delivered_rows(spark, tables_dir)):
-        lake.write_partitioned(minute_sums(rows), path, names=[])
+    loads = {LOG_STORE: read_log_store(spark, tables_dir), LOG_MESSAGES: delivered_rows(spark, tables_dir)}
+    for load, rows in loads.items():
+        lake.write_partitioned(minute_sums(rows), path, load, names=[])
     return summarised(lake.read_partitioned(spark, path, SUMS_SCHEMA))
 
 

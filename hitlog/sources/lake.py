@@ -7,25 +7,25 @@ folder per minute would mean over half a million folders a year.
 
 ``load`` names the delivery that a row came with. A write replaces only the
 partitions of its own load (dynamic partition overwrite), so rerunning it leaves
-one copy of each row, and further deliveries add to the hours they share. Range reads add predicates on the partition columns
-so that only the partitions a range overlaps are listed and read.
+one copy of each row, and further deliveries add to the hours they share. The
+caller names each load: two writes under one name are versions of the same rows.
+Small deliveries of a stream may have been merged since (:mod:`hitlog.sources.folds`);
+readers see each row once. Range reads add predicates on the partition columns so
+that only the partitions a range overlaps are read.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitlog.functions.timeparse import as_utc, utc_date, utc_hour
 from hitlog.operators.filters import time_range
 from hitlog.schema import BUCKET_FORMAT, LAKE_SCHEMA, PARTITION_COLUMNS
-
-# The last partition column: which delivery wrote a file. Readers leave it out.
-LOAD_COLUMN = "load"
+from hitlog.sources.folds import LOAD_COLUMN, LOAD_FIELD, listed_folds, visible
 
 
 def with_partitions(rows: DataFrame, ts: str = "time", names: list[str] = PARTITION_COLUMNS) -> DataFrame:
@@ -34,22 +34,11 @@ def with_partitions(rows: DataFrame, ts: str = "time", names: list[str] = PARTIT
     return rows.withColumn(date_name, utc_date(F.col(ts))).withColumn(hour_name, utc_hour(F.col(ts)))
 
 
-def load_name(rows: DataFrame) -> str:
-    """A name for the delivery ``rows`` holds: the same for the same input files.
-
-    Rows that do not come from files get a new name each time, so that a write
-    without an explicit name never replaces other rows.
-    """
-    files = sorted(rows.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16] if files else uuid.uuid4().hex[:16]
-
-
-def write_partitioned(
-    rows: DataFrame, path: str, names: list[str] = PARTITION_COLUMNS, load: str | None = None
-) -> None:
+def write_partitioned(rows: DataFrame, path: str, load: str, names: list[str] = PARTITION_COLUMNS) -> None:
     """Add one delivery to a folder partitioned by ``names``, replacing an earlier write of the same one.
 
-    ``load`` names the delivery, by default after its input files.
+    ``load`` names the delivery, the last partition column. Hours that an earlier
+    write of the same delivery had and this one has not keep their old rows.
 
     Rows are rebalanced by the partition columns before the write. Without it
     every task writes one file per hour its rows touch, and late or
@@ -59,7 +48,7 @@ def write_partitioned(
     advisory partition size.
     """
     (
-        rows.withColumn(LOAD_COLUMN, F.lit(load or load_name(rows)))
+        rows.withColumn(LOAD_COLUMN, F.lit(load))
         .hint("rebalance", *names)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -70,12 +59,13 @@ def write_partitioned(
 
 def read_partitioned(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> DataFrame:
     """Read a partitioned folder with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path).drop(LOAD_COLUMN)
+    stored = T.StructType([*(f for f in schema.fields if f.name != LOAD_COLUMN), LOAD_FIELD])
+    return spark.read.schema(stored).parquet(path).where(visible(listed_folds(spark, path))).drop(LOAD_COLUMN)
 
 
-def archive_rows(rows: DataFrame, path: str, load: str | None = None) -> None:
+def archive_rows(rows: DataFrame, path: str, load: str) -> None:
     """Add log rows to a lake folder partitioned by UTC date and hour of ``time``."""
-    write_partitioned(with_partitions(rows), path, load=load)
+    write_partitioned(with_partitions(rows), path, load)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -136,7 +126,7 @@ def compact(
     named.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS, LOAD_COLUMN).parquet(target)
 
 
-def archive_records(records: DataFrame, path: str, load: str | None = None) -> None:
+def archive_records(records: DataFrame, path: str, load: str) -> None:
     """Keep raw topic records unchanged, partitioned by UTC arrival date and hour.
 
     Payload bytes are stored as they came (NULL and empty included); a rerun
@@ -146,8 +136,8 @@ def archive_records(records: DataFrame, path: str, load: str | None = None) -> N
     write_partitioned(
         with_partitions(kept, "timestamp", ["arrive_date", "arrive_hour"]),
         path,
-        ["arrive_date", "arrive_hour"],
         load,
+        ["arrive_date", "arrive_hour"],
     )
 
 

@@ -6,7 +6,8 @@ named after the stream and the batch, so a batch that is replayed after a crash
 replaces its own rows, and backfills and other streams can write to the table
 too. The checkpoint records which offsets (or files) each batch covered. Readers
 may briefly see part of a batch that is being written. No state is kept, so a
-record hours late simply lands in its own event-time partition.
+record hours late simply lands in its own event-time partition. While the stream
+runs, its small deliveries are merged (:mod:`hitlog.streaming.folding`).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from hitlog.schema import INGEST_SCHEMA, LOG_COLUMNS, PARTITION_COLUMNS
 from hitlog.session import configure
 from hitlog.sources.lake import LOAD_COLUMN, archive_records, archive_rows, with_partitions, write_partitioned
 from hitlog.sources.tables import spread
+from hitlog.streaming.folding import StreamFolds
 
 # The trigger of the live ingest: one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -35,6 +37,11 @@ DRAIN_TRIGGER = {"availableNow": True}
 DIGEST = "payload_sha256"
 
 
+def stream_name(checkpoint: str, query_name: str | None = None) -> str:
+    """What the deliveries of a stream are named after."""
+    return query_name or hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
 def start_ingest(
     records: DataFrame,
     table_path: str,
@@ -48,12 +55,14 @@ def start_ingest(
     must stay the same across restarts. By default it follows from the
     checkpoint's path.
     """
-    stream = query_name or hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    stream = stream_name(checkpoint, query_name)
+    folds = StreamFolds(records.sparkSession, table_path, stream, INGEST_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # Streams turn adaptive execution off; the write needs it to split a hot hour.
         configure(batch.sparkSession)
         backfill(batch, table_path, f"{stream}-{batch_id}")
+        folds.after(batch_id)
 
     writer = (
         records.writeStream.foreachBatch(add)
@@ -80,7 +89,7 @@ def start_shared_ingest(
     destination, so a batch replayed after a stop part-way leaves no gap and no
     copy in any of them.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    stream = stream_name(checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
@@ -107,10 +116,10 @@ def start_ingest_once(
     """Ingest into a log table that stores a payload sent twice only once, however far apart the copies arrive.
 
     Equal payloads have equal times, so a batch is compared with the digests
-    stored for the days it touches, not with state that grows for ever. Records
+    stored for the hours it touches, not with state that grows for ever. Records
     without a time are all kept. Only one such stream may write to a table.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    stream = stream_name(checkpoint)
     schema = T.StructType([*INGEST_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in (DIGEST, LOAD_COLUMN)]])
     records.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
         *PARTITION_COLUMNS, LOAD_COLUMN
@@ -123,13 +132,14 @@ def start_ingest_once(
         rows = parsed.withColumn(DIGEST, F.sha2("value", 256)).drop("value").persist()
         try:
             dated = rows.where(F.col("time").isNotNull())
-            first, last = dated.agg(F.min("log_date"), F.max("log_date")).first()
+            hours = dated.select(*PARTITION_COLUMNS).distinct().collect()  # a few, or those of one long backlog
+            touched = F.struct(*PARTITION_COLUMNS).isin([F.struct(F.lit(d), F.lit(h)) for d, h in hours])
             stored = spark.read.schema(schema).parquet(table_path)
-            stored = stored.where((F.col(LOAD_COLUMN) != load) & F.col("log_date").between(F.lit(first), F.lit(last)))
+            stored = stored.where((F.col(LOAD_COLUMN) != load) & touched)
             key = [*PARTITION_COLUMNS, DIGEST]
             new = dated.dropDuplicates([DIGEST]).join(stored.select(*key), key, "left_anti")
             undated = rows.where(F.col("time").isNull())
-            write_partitioned(new.select(*rows.columns).unionByName(undated), table_path, load=load)
+            write_partitioned(new.select(*rows.columns).unionByName(undated), table_path, load)
         finally:
             rows.unpersist()
 

@@ -10,15 +10,18 @@ same functions run continuously.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.functions.timeparse import instant
+from hitlog.functions.timeparse import as_utc, floor_minute, instant
 from hitlog.functions.wire import parse_records
 from hitlog.operators.filters import time_range
-from hitlog.plans.dashboards import CHART_PANELS, stack_live_charts
+from hitlog.plans.dashboards import ERRORS_PANEL, LATENCY_POINTS_PANEL, RECENT_PANEL, stack_live_charts
 from hitlog.plans.ingest import backfill, read_log_table
 from hitlog.plans.reports import REVIEW_AS_OF
 from hitlog.schema import LOG_SCHEMA, PARTITION_COLUMNS, RAW_ARCHIVE_SCHEMA
@@ -41,11 +44,15 @@ from hitlog.streaming.ingest import (
     start_shared_ingest,
     start_store_ingest,
 )
-from hitlog.streaming.live import start_live_refresh
+from hitlog.streaming.live import LiveView, shown_panels, start_live_refresh, start_live_view
 from hitlog.streaming.publish import start_publish_text
 
 STREAM_TOP_K = 10
 
+# The first and last tick of the clock that replays ten minutes of the stored log.
+CLOCK_TICKS = ("2025-01-20T14:10:00+00:00", "2025-01-20T14:19:50+00:00")
+TICK_SECONDS = 10
+
 # Arrival times that the second part of the backlog covers.
 SECOND_BACKFILL = ("2025-01-23T08:00:00+00:00", "2025-01-23T16:00:00+00:00")
 
@@ -193,6 +200,11 @@ def publish_logs_stream(
     return read_messages_text(spark, path)
 
 
+def stored_minutes(spark: SparkSession, tables_dir: str) -> Callable[[datetime, datetime], DataFrame]:
+    """How the live view reads a minute of the stored log."""
+    return lambda start, end: time_range(read_log_store(spark, tables_dir), start, end)
+
+
 def live_refresh(
     spark: SparkSession, tables_dir: str, results: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -205,12 +217,50 @@ def live_refresh(
     configure(spark)
     out = results or scratch_path(spark, "live-panels")
     ck = checkpoint or scratch_path(spark, "live-checkpoint")
+    view = LiveView(spark, stored_minutes(spark, tables_dir), out)
+    changes = stored_row_stream(spark, tables_dir)
+    _finish(start_live_refresh(changes, view, ck, clock=lambda: REVIEW_AS_OF, trigger=DRAIN_TRIGGER))
+    return stack_live_charts(shown_panels(spark, out))
 
-    def minute_rows(start, end):
-        return time_range(read_log_store(spark, tables_dir), start, end)
 
-    query = start_live_refresh(
-        stored_row_stream(spark, tables_dir), minute_rows, out, ck, clock=lambda: REVIEW_AS_OF, trigger=DRAIN_TRIGGER
+def live_refresh_by_clock(
+    spark: SparkSession, tables_dir: str, results: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Let the clock run over ten minutes of the stored log, and report what the live view shows after each tick.
+
+    The clock is a stream whose timestamp moves on by ten seconds from one
+    micro-batch to the next, without waiting for them to pass.
+    """
+    configure(spark)
+    out = results or scratch_path(spark, "live-panels")
+    ck = checkpoint or scratch_path(spark, "live-checkpoint")
+    first, last = (as_utc(t) for t in CLOCK_TICKS)
+    millis = int(first.timestamp() * 1000)
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    clock = clock.option("startTimestamp", millis).option("advanceMillisPerBatch", 1000 * TICK_SECONDS).load()
+    shown: list[tuple] = []
+    done = threading.Event()
+
+    def look(tick: datetime) -> None:
+        if tick <= last:
+            panels = shown_panels(spark, out)
+            errors = panels[ERRORS_PANEL].agg(F.coalesce(F.sum("count"), F.lit(0)).alias("errors"))
+            seen = panels[LATENCY_POINTS_PANEL].agg(F.count(F.lit(1)).alias("requests"))
+            newest = panels[RECENT_PANEL].agg(F.unix_micros(F.max("time")).alias("last_request"))
+            shown.append((int(tick.timestamp()), *seen.join(errors).join(newest).first()))
+        if tick >= last:
+            done.set()
+
+    view = LiveView(spark, stored_minutes(spark, tables_dir), out)
+    query = start_live_view(clock, view, ck, {"processingTime": "0 seconds"}, look)
+    while query.isActive and not done.wait(0.1):
+        pass
+    query.stop()
+    if query.exception():
+        raise query.exception()
+    rows = spark.createDataFrame(shown, "tick long, requests long, errors long, last_request long")
+    tick = F.timestamp_seconds("tick")
+    return rows.select(
+        tick.alias("refresh_time"), floor_minute(tick).alias("time_minute"), "requests", "errors",
+        F.timestamp_micros("last_request").alias("last_request"),
     )
-    _finish(query)
-    return stack_live_charts({name: spark.read.parquet(f"{out}/{name}") for name in CHART_PANELS})

@@ -49,7 +49,7 @@ def store(spark):
 
 def test_archive_round_trip(spark, store, scratch):
     path = f"{scratch}/lake"
-    lake.archive_rows(store, path)
+    lake.archive_rows(store, path, "store")
     back = lake.read_lake(spark, path)
     assert back.columns == LOG_COLUMNS + PARTITION_COLUMNS
     assert multiset(back.select(*LOG_COLUMNS)) == multiset(store)
@@ -60,7 +60,7 @@ def test_archive_round_trip(spark, store, scratch):
 
 def test_range_read_prunes_partitions(spark, store, scratch):
     path = f"{scratch}/lake"
-    lake.archive_rows(store, path)
+    lake.archive_rows(store, path, "store")
     day = lake.read_lake_range(spark, path, "2025-01-20T00:00:00Z", "2025-01-21T00:00:00Z")
     assert sorted(r["host"] for r in day.collect()) == ["h2", "h3"]
     plan = day._jdf.queryExecution().executedPlan().toString()
@@ -97,9 +97,9 @@ def test_backfill_rerun_leaves_one_copy(spark, tiny_dir, scratch):
     configure(spark)
     records = read_log_messages(spark, tiny_dir)
     path = f"{scratch}/table"
-    backfill(records, path)
+    backfill(records, path, "dump")
     once = multiset(read_log_table(spark, path))
-    backfill(records, path)
+    backfill(records, path, "dump")
     assert multiset(read_log_table(spark, path)) == once
     assert sum(once.values()) == records.count()
 
@@ -146,7 +146,7 @@ def test_wire_round_trip(spark, small_dir):
 
 def test_read_bucket_reads_one_hour(spark, store, scratch):
     path = f"{scratch}/lake"
-    lake.archive_rows(store, path)
+    lake.archive_rows(store, path, "store")
     rows = lake.read_bucket(spark, path, "2025-01-20-13-30")
     assert [r["host"] for r in rows.collect()] == ["h3"]
     plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -155,7 +155,7 @@ def test_read_bucket_reads_one_hour(spark, store, scratch):
 
 def test_compaction_of_one_day(spark, store, scratch):
     path, target = f"{scratch}/lake", f"{scratch}/day"
-    lake.archive_rows(store, path)
+    lake.archive_rows(store, path, "store")
     lake.compact(spark, path, target, start="2025-01-20T00:00:00Z", end="2025-01-21T00:00:00Z")
     assert sorted(r["host"] for r in lake.read_lake(spark, target).collect()) == ["h2", "h3"]
 
@@ -167,7 +167,7 @@ def test_partitioned_writes_rebalance_by_hour(spark, scratch):
     quiet = [("c", utc(2025, 1, 20, 3, 0, 0), None, "GET", "/", "200", 1, "-", "ua", 1)]
     rows = spark.createDataFrame(busy + quiet, LOG_SCHEMA).repartition(16)
     path = f"{scratch}/lake"
-    lake.archive_rows(rows, path)
+    lake.archive_rows(rows, path, "store")
     files = Counter(os.path.dirname(f) for f in glob.glob(f"{local(path)}/*/*/*/*.parquet"))
     assert len(files) == 2 and max(files.values()) == 1
     assert lake.read_lake(spark, path).count() == 401
@@ -202,7 +202,7 @@ def test_compaction_keeps_rejects(spark, scratch):
     configure(spark)
     path, target = f"{scratch}/table", f"{scratch}/compact"
     for number in (0, 1):
-        backfill(delivery(spark, number), path)
+        backfill(delivery(spark, number), path, f"day-{number}")
     lake.compact(spark, path, target, schema=INGEST_SCHEMA)
     assert multiset(read_log_table(spark, target)) == multiset(read_log_table(spark, path))
     assert read_log_table(spark, target).where("raw IS NOT NULL").count() == 2

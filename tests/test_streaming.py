@@ -57,7 +57,7 @@ def test_ingest_stream_survives_restart_and_late_rows(spark, scratch):
 
     streamed = read_log_table(spark, table)
     batch_path = f"{scratch}/batch"
-    backfill(records(spark, list(enumerate(MESSAGES))), batch_path)
+    backfill(records(spark, list(enumerate(MESSAGES))), batch_path, "all")
     assert multiset(streamed) == multiset(read_log_table(spark, batch_path))
     assert streamed.count() == 8
     minutes = Counter(r["time_bucket"] for r in streamed.collect())
@@ -182,8 +182,8 @@ def test_compacted_partials_give_the_same_result(spark, scratch):
 
 
 def test_live_refresh_from_the_ingest_table(spark, scratch):
-    from hitlog.plans.dashboards import CHART_PANELS, live_panels, stack_live_charts
-    from hitlog.streaming.live import log_table_minutes, start_live_refresh
+    from hitlog.plans.dashboards import live_panels, stack_live_charts
+    from hitlog.streaming.live import LiveView, log_table_minutes, shown_panels, start_live_refresh
 
     configure(spark)
     landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
@@ -193,9 +193,10 @@ def test_live_refresh_from_the_ingest_table(spark, scratch):
     results = f"{scratch}/panels"
     changes = spark.readStream.schema(read_log_table(spark, table).schema).parquet(table)
     reader = log_table_minutes(spark, table)
-    query = start_live_refresh(changes, reader, results, f"{scratch}/ck2", clock=lambda: "2025-01-23T21:00:30Z", trigger=DRAIN_TRIGGER)
+    view = LiveView(spark, reader, results)
+    query = start_live_refresh(changes, view, f"{scratch}/ck2", clock=lambda: "2025-01-23T21:00:30Z", trigger=DRAIN_TRIGGER)
     query.awaitTermination()
-    refreshed = stack_live_charts({name: spark.read.parquet(f"{results}/{name}") for name in CHART_PANELS})
+    refreshed = stack_live_charts(shown_panels(spark, results))
     direct = stack_live_charts(live_panels(reader(datetime(2025, 1, 23, 21, 0), datetime(2025, 1, 23, 21, 1))))
     assert multiset(refreshed) == multiset(direct)
     assert refreshed.where("panel = 'method_counts'").count() == 2
@@ -235,5 +236,5 @@ def test_repeated_requests_are_stored_once_across_batches(spark, scratch):
         deliver(spark, landing, name, items)
         start_ingest_once(record_file_stream(spark, f"{landing}/*"), table, ck, DRAIN_TRIGGER).awaitTermination()
 
-    backfill(records(spark, numbered[:6] + 2 * numbered[6:]), f"{scratch}/batch")
+    backfill(records(spark, numbered[:6] + 2 * numbered[6:]), f"{scratch}/batch", "all")
     assert multiset(read_log_table(spark, table).drop("payload_sha256")) == multiset(read_log_table(spark, f"{scratch}/batch"))
