@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ MAX_WIDTH = 132  # characters; longer lines are not wrapped at a fixed width
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 SEPARATORS = {b"|", b">", b"<", b"\xc2\xbb", b"\xc2\xab", b"\xe2\x80\xa2", b"\xc2\xb7", b"/"}
-SENTENCE_END = re.compile(rb"""(?:[.!?:;]|\xe2\x80\xa6|\xe3\x80\x82)["')\]\xc2\xbb\xe2\x80\x9d\x99]*$""")
+SENTENCE_END = regex.compile(r"""[\p{Sentence_Terminal}:;…][\p{Pe}\p{Pf}"'\s]*$""")
+END_BYTES = 64  # of a line, enough for its closing marks
 NOISY_WORD = re.compile(rb"(?:[#*$%&]{2,}|!!)(?=[\s]|$)")
 BOILERPLATE = re.compile(
     rb"all rights reserved|privacy policy|terms of (?:use|service)|cookie policy|accept cookies"
@@ -91,9 +93,14 @@ def repetitive(words: list[bytes]) -> bool:
     return 3 * new < n
 
 
+def ends_sentence(line: bytes) -> bool:
+    """True when ``line`` closes with a mark that ends sentences in any script."""
+    return bool(SENTENCE_END.search(line.rstrip()[-END_BYTES:].decode("utf-8", "ignore")))
+
+
 def open_line(line: bytes, words: list[bytes]) -> bool:
     """True when ``line`` is long enough for a sentence and has no mark that ends one."""
-    return len(words) >= 5 and not SENTENCE_END.search(line.rstrip())
+    return len(words) >= 5 and not ends_sentence(line)
 
 
 def line_width(line: bytes) -> int:
@@ -118,8 +125,8 @@ def paragraphs(lines: list[bytes], words: list[list[bytes]]) -> Iterator[tuple[i
         start = i + 1
 
 
-def bad_line(line: bytes, words: list[bytes], paragraph: bytes, paragraph_open: bool) -> bool:
-    """True when one of the line rules removes ``line``, whose words and paragraph are given."""
+def bad_line(line: bytes, words: list[bytes], paragraph_words: int, paragraph_open: bool) -> bool:
+    """True when one of the line rules removes ``line``, given its words and the length of its paragraph."""
     n = len(words)
     if n == 0:
         return False
@@ -131,7 +138,7 @@ def bad_line(line: bytes, words: list[bytes], paragraph: bytes, paragraph_open:
     if 5 * len(NOISY_WORD.findall(line)) >= n:
         return True
     phrases = BOILERPLATE.findall(line)
-    if phrases and 6 * sum(len(p.split()) for p in phrases) >= len(paragraph.split()):
+    if phrases and 6 * sum(len(p.split()) for p in phrases) >= paragraph_words:
         return True
     return paragraph_open and open_line(line, words)
 
@@ -169,14 +176,14 @@ def clean(text: bytes) -> Cleaned:
     lines = text.split(b"\n")
     line_words = [line.split() for line in lines]
     for start, end in paragraphs(lines, line_words):
-        paragraph = b"\n".join(lines[start:end])
-        paragraph_open = not SENTENCE_END.search(paragraph.rstrip())
+        paragraph_words = sum(map(len, line_words[start:end]))
+        paragraph_open = not ends_sentence(lines[end - 1])
         for line, own in zip(lines[start:end], line_words[start:end]):
             words += own
             if own:
                 duplicates += line in seen
                 seen.add(line)
-            if bad_line(line, own, paragraph, paragraph_open):
+            if bad_line(line, own, paragraph_words, paragraph_open):
                 removed_lines += 1
                 removed_words += len(own)
             else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,18 @@ def test_repeated_words_equal_plain_count():
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
         covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
         assert quality.repeated_words(words) == len(covered)
+
+
+def test_quality_rules_on_many_repeated_lines():
+    started = time.monotonic()
+    found = quality.clean(b"\n".join([b"read more about the weather of today and tomorrow"] * 100_000))
+    assert found.n_dup_lines == 99_999
+    assert time.monotonic() - started < 30
+
+
+def test_sentence_ends_of_other_scripts():
+    # Made up for the test: a Hindi, an Arabic, an Armenian and a Chinese sentence.
+    for line in ("यह एक साधारण वाक्य है जो पढ़ा जाता है।", "هل هذه جملة عادية يمكن قراءتها اليوم؟", "Սա մի պարզ նախադասություն է այսօր։", "这 是 一个 简单 的 句子 。"):
+        text = "\n".join(f"{i} {line}" for i in range(20))
+        assert quality.clean(text.encode()).n_removed_lines == 0
+        assert quality.clean(text.replace(line[-1], "").encode()).n_removed_lines == 20
