@@ -30,6 +30,8 @@ from hitlog.schema import WIRE_SCHEMA
 # JSON reader options: strict JSON only (Spark accepts single quotes and NaN by default).
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+PAYLOAD_HASH = "payload_hash"
+
 # White space that JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 
@@ -52,22 +54,24 @@ def object_text(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & shaped, text)
 
 
-def read_object(text: Column, fields: T.StructType, more: list[T.StructField] | None = None) -> Column:
-    """Read a payload as ``(object, end)``: ``end`` is 1 only if it is one whole JSON object.
+def read_object(text: Column, fields: T.StructType) -> Column:
+    """Read a payload as the first of two array elements; the second holds a hash of the payload.
 
     The JSON reader stops after the first value and would accept anything behind
-    it. Here the payload is read as a member of a larger object, whose next
-    member it must leave readable. Pass the result to :func:`whole_object`.
+    it. Here the payload must leave an element readable that it cannot foresee,
+    so it can neither close the array early nor add members around itself. Pass
+    the result to :func:`whole_object`.
     """
-    members = [T.StructField("object", fields), T.StructField("end", T.IntegerType()), *(more or [])]
-    wrapped = F.concat(F.lit('{"object":'), object_text(text), F.lit(',"end":1}'))
-    options = JSON_OPTIONS | ({"columnNameOfCorruptRecord": more[0].name} if more else {})
-    return F.from_json(wrapped, T.StructType(members), options)
+    whole = object_text(text)
+    element = T.StructType([*fields.fields, T.StructField(PAYLOAD_HASH, T.LongType())])
+    mark = F.concat(F.lit(f',{{"{PAYLOAD_HASH}":'), F.xxhash64(whole).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), whole, mark), T.ArrayType(element), JSON_OPTIONS)
 
 
-def whole_object(read: Column) -> Column:
+def whole_object(read: Column, text: Column) -> Column:
     """The fields of a payload read by :func:`read_object`, NULL when it is not one JSON object."""
-    return F.when(read["end"] == 1, read["object"])
+    marked = F.try_element_at(read, F.lit(2))[PAYLOAD_HASH] == F.xxhash64(object_text(text))
+    return F.when((F.size(read) == 2) & marked, F.try_element_at(read, F.lit(1)))
 
 
 def log_fields(wire: Column, text: Column, time: Column) -> list[Column]:
@@ -99,7 +103,7 @@ def parse_records(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     text = payload_text(F.col("value"))
     staged = records.select(*[F.col(c) for c in keep], text.alias("_text"))
     staged = staged.select(*keep, "_text", read_object(F.col("_text"), WIRE_SCHEMA).alias("_read"))
-    staged = staged.select(*keep, "_text", whole_object(F.col("_read")).alias("_wire"))
+    staged = staged.select(*keep, "_text", whole_object(F.col("_read"), F.col("_text")).alias("_wire"))
     parsed = F.struct(
         *[F.col(c).alias(c) for c in keep],
         F.col("_text").alias("_text"),

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hitlog.functions.numbers import is_integer_text
 from hitlog.functions.timeparse import floor_minute, iso_instant, minute_bucket
-from hitlog.functions.wire import payload_text, read_object
+from hitlog.functions.wire import payload_text, read_object, whole_object
 from hitlog.schema import LOG_COLUMNS, WIRE_SCHEMA
 
 # Payload defects counted by :func:`payload_defect_counts`, in report order.
@@ -16,9 +16,7 @@ DEFECTS = ["not_object", "no_time", "bad_bytes", "bad_latency", "bad_response"]
 
 MICROS_PER_SECOND = 1_000_000
 
-# A column that receives the payload when a field cannot be read, and the wire
-# fields with a latency wide enough for any integer that producers send.
-CORRUPT = "_corrupt_record"
+# The wire fields with a latency wide enough for any integer that producers send.
 CHECKED_FIELDS = T.StructType(
     [T.StructField(f.name, T.LongType()) if f.name == "latency" else f for f in WIRE_SCHEMA.fields]
 )
@@ -83,20 +81,20 @@ def payload_defect_counts(records: DataFrame) -> DataFrame:
 
     One pass: every record yields five flags, summed in a single global
     aggregate (partial sums per task, one row at the end), then unpivoted.
-    The wire fields are read with a corrupt-record column; as every field but
-    ``latency`` is read as text, on a well-formed object that column is set
-    only when ``latency`` is present, not null and not a JSON integer.
+    Only a JSON integer is read as a latency, so where none was, the payload is
+    looked up once more for the value that was sent.
     """
-    text = payload_text(F.col("value"))
-    corrupt = T.StructField(CORRUPT, T.StringType())
-    staged = records.select(read_object(text, CHECKED_FIELDS, [corrupt]).alias("_read"))
-    wire = F.col("_read")["object"]
-    is_object = F.coalesce(F.col("_read")["end"] == 1, F.lit(False))
+    staged = records.select(payload_text(F.col("value")).alias("_text"))
+    staged = staged.select("_text", read_object(F.col("_text"), CHECKED_FIELDS).alias("_read"))
+    staged = staged.select("_text", whole_object(F.col("_read"), F.col("_text")).alias("_wire"))
+    wire = F.col("_wire")
+    is_object = wire.isNotNull()
+    sent_latency = F.when(wire["latency"].isNull(), F.get_json_object("_text", "$.latency"))
     flags = {
         "not_object": ~is_object,
         "no_time": is_object & iso_instant(wire["time"]).isNull(),
         "bad_bytes": is_object & ~F.coalesce(is_integer_text(wire["bytes"]), F.lit(True)),
-        "bad_latency": is_object & F.col("_read")[CORRUPT].isNotNull(),
+        "bad_latency": is_object & sent_latency.isNotNull(),
         "bad_response": is_object & ~F.coalesce(is_integer_text(wire["response"]), F.lit(False)),
     }
     totals = staged.agg(

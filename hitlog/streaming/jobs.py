@@ -244,10 +244,15 @@ def live_refresh_by_clock(
     def look(tick: datetime) -> None:
         if tick <= last:
             panels = shown_panels(spark, out)
-            errors = panels[ERRORS_PANEL].agg(F.coalesce(F.sum("count"), F.lit(0)).alias("errors"))
-            seen = panels[LATENCY_POINTS_PANEL].agg(F.count(F.lit(1)).alias("requests"))
-            newest = panels[RECENT_PANEL].agg(F.unix_micros(F.max("time")).alias("last_request"))
-            shown.append((int(tick.timestamp()), *seen.join(errors).join(newest).first()))
+            newest = F.lit(None).cast("timestamp")
+            measures = [
+                panels[LATENCY_POINTS_PANEL].select(F.lit(1).alias("requests"), F.lit(0).alias("errors"), newest.alias("time")),
+                panels[ERRORS_PANEL].select(F.lit(0), "count", newest),
+                panels[RECENT_PANEL].select(F.lit(0), F.lit(0), "time"),
+            ]
+            total = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("requests", "errors")]
+            both = reduce(DataFrame.union, measures).agg(*total, F.unix_micros(F.max("time")))
+            shown.append((int(tick.timestamp()), *both.first()))
         if tick >= last:
             done.set()
 

@@ -6,7 +6,7 @@ all its panels are computed, with or without new rows, so a quiet minute shows
 as empty and never as an old one. A stream over the log table can take the
 clock's place, to refresh whenever rows arrive.
 
-Each refresh writes its panels to a folder of their own and then puts it in force
+Each refresh writes its panels to one file in a new folder and then puts it in force
 with a note (:mod:`hitlog.sources.notes`), so readers always find six panels of
 one refresh. Replaced panels stay for a while for readers that began before.
 
@@ -19,15 +19,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.timeparse import as_utc, floor_minute, minute_start
-from hitlog.plans.dashboards import CHART_PANELS, RECENT_PANEL, live_panels
+from hitlog.plans.dashboards import live_panels
 from hitlog.schema import BUCKET_FORMAT
 from hitlog.sources.lake import read_lake_range
 from hitlog.sources.notes import Notes
@@ -74,14 +75,16 @@ class LiveView:
         minute = rows.withColumn("time_minute", floor_minute(F.col("time"))).coalesce(1).persist()
         folder = f"{self.results}/refresh-{uuid.uuid4().hex[:12]}"
         key = F.lit(start.strftime(BUCKET_FORMAT)).alias("time_bucket_shown")
+        panels = live_panels(minute, self.top_k, self.recent)
+        rows = [panel.select(F.lit(name).alias("panel"), "*", key) for name, panel in panels.items()]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
         try:
-            minute.count()  # so that the panels share one read
-            panels = live_panels(minute, self.top_k, self.recent).items()
-            with ThreadPoolExecutor(len(panels)) as pool:
-                list(pool.map(lambda p: p[1].select("*", key).write.parquet(f"{folder}/{p[0]}"), panels))
+            together.coalesce(1).write.parquet(folder)
         finally:
             minute.unpersist()
-        self.notes.write({"panels": folder, "refreshed": as_utc(as_of).isoformat()})
+        columns = {name: [*panel.columns, "time_bucket_shown"] for name, panel in panels.items()}
+        note = {"folder": folder, "refreshed": as_utc(as_of).isoformat(), "schema": together.schema.jsonValue()}
+        self.notes.write(note | {"columns": columns})
         self.refreshes.append(folder)
         while len(self.refreshes) > KEPT_REFRESHES:
             self.notes.remove(self.refreshes.pop(0))
@@ -89,8 +92,9 @@ class LiveView:
 
 def shown_panels(spark: SparkSession, results: str) -> dict[str, DataFrame]:
     """The panels that the live view in ``results`` shows now, all of one refresh."""
-    folder = Notes(spark, results).newest()["panels"]
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in [*CHART_PANELS, RECENT_PANEL]}
+    note = Notes(spark, results).newest()
+    rows = spark.read.schema(T.StructType.fromJson(note["schema"])).parquet(note["folder"])
+    return {name: rows.where(F.col("panel") == name).select(*columns) for name, columns in note["columns"].items()}
 
 
 def clock_ticks(spark: SparkSession) -> DataFrame:

@@ -21,6 +21,12 @@ PAYLOADS = [
     (b"{" + TIME + b"} {" + TIME + b"}", False),
     (b"{" + TIME + b"}}", False),
     (b"{" + TIME + b',"latency":NaN}', False),
+    (b"{" + TIME + b'},"x":{}', False),
+    (b"{" + TIME + b'},"end":1},{"z":1}', False),
+    (b"{" + TIME + b'},{"payload_hash":1}', False),
+    (b"{" + TIME + b'}],[{"z":1}', False),
+    (b"{" + TIME + b"},{" + TIME + b"}", False),
+    (b"\t{" + TIME + b',"response":"200","end":"x","payload_hash":"7"}\r\n', True),
 ]
 
 
@@ -31,7 +37,7 @@ def test_only_whole_objects_are_parsed(spark):
     parsed = {r["offset"]: r["time"] is not None for r in parse_records(records, ["offset"]).collect()}
     assert [parsed[i] for i in range(len(PAYLOADS))] == [whole for _, whole in PAYLOADS]
     counts = {r["problem"]: r["messages"] for r in payload_defect_counts(records).collect()}
-    assert counts == {"not_object": 3, "no_time": 0, "bad_bytes": 0, "bad_latency": 1, "bad_response": 0}
+    assert counts == {"not_object": 8, "no_time": 0, "bad_bytes": 0, "bad_latency": 1, "bad_response": 0}
 
 
 def test_statuses_have_no_upper_bound(spark):
