@@ -13,12 +13,14 @@ interface, so they can lie wherever the table does.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 NOTES_FOLDER = "_notes"  # Spark's readers pass over names that begin with an underscore
 KEPT_NOTES = 10
+KEEP_SECONDS = 3600.0  # how long replaced folders stay for readers that began before
 
 
 class Notes:
@@ -29,6 +31,7 @@ class Notes:
         self.folder = f"{path.rstrip('/')}/{NOTES_FOLDER}"
         self.files = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.written: list[str] = []
+        self.replaced: list[tuple[float, list[str]]] = []
 
     def numbers(self) -> list[int]:
         folder = self.path(self.folder)
@@ -61,6 +64,10 @@ class Notes:
         while len(self.written) > KEPT_NOTES:
             self.files.delete(self.path(self.written.pop(0)), False)
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder that the caller itself wrote in this run."""
-        self.files.delete(self.path(folder), True)
+    def replace(self, folders: list[str], keep_seconds: float = KEEP_SECONDS) -> None:
+        """Delete folders that the caller itself wrote in this run and that no note names any more, in a while."""
+        now = time.monotonic()
+        self.replaced.append((now + keep_seconds, folders))
+        while self.replaced and self.replaced[0][0] <= now:
+            for folder in self.replaced.pop(0)[1]:
+                self.files.delete(self.path(folder), True)

@@ -34,7 +34,7 @@ from hitlog.sources.lake import read_lake_range
 from hitlog.sources.notes import Notes
 from hitlog.streaming.ingest import LIVE_TRIGGER
 
-KEPT_REFRESHES = 12  # two minutes of the usual trigger
+KEEP_SECONDS = 120.0  # how long replaced panels stay for readers that began before
 
 
 def utc_now() -> datetime:
@@ -66,7 +66,7 @@ class LiveView:
     ) -> None:
         self.read_rows, self.results, self.top_k, self.recent = read_rows, results.rstrip("/"), top_k, recent
         self.notes = Notes(spark, results)
-        self.refreshes: list[str] = []
+        self.shown: str | None = None
 
     def refresh(self, as_of: datetime | str) -> None:
         """Compute all panels of the minute holding ``as_of``, then show them in place of the last ones."""
@@ -85,9 +85,9 @@ class LiveView:
         columns = {name: [*panel.columns, "time_bucket_shown"] for name, panel in panels.items()}
         note = {"folder": folder, "refreshed": as_utc(as_of).isoformat(), "schema": together.schema.jsonValue()}
         self.notes.write(note | {"columns": columns})
-        self.refreshes.append(folder)
-        while len(self.refreshes) > KEPT_REFRESHES:
-            self.notes.remove(self.refreshes.pop(0))
+        if self.shown:
+            self.notes.replace([self.shown], KEEP_SECONDS)
+        self.shown = folder
 
 
 def shown_panels(spark: SparkSession, results: str) -> dict[str, DataFrame]:

@@ -12,15 +12,17 @@ The current result is a batch aggregate over the partials (sums of counts and
 of latency totals), which is exact and cheap: partials hold one row per key per
 batch, not one per record.
 
-Partials accumulate one folder per micro-batch. To fold them, stop the query,
-write a snapshot into a new store with :func:`compact_partials`, and restart
-the query on the same checkpoint with the new store: batch ids continue after
-the snapshot, so nothing is counted twice or lost, and the old store is no
-longer read.
+So that partials don't pile up, the running query folds them: every
+``FOLD_BATCHES`` batches it adds them to the last snapshot, writes the sums as a
+new one, and puts it in force with a note (:mod:`hitlog.sources.notes`). Results
+read one snapshot and the batches after it. A replayed batch that the snapshot
+covers is written again and not read. :func:`compact_partials` writes the sums to
+another store instead.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,9 +33,15 @@ from pyspark.sql.streaming import StreamingQuery
 from hitlog.functions.numbers import is_error
 from hitlog.functions.timeparse import floor_minute
 from hitlog.operators.audit import dated_arrivals, lateness_measures
+from hitlog.sources.notes import KEEP_SECONDS, Notes
 from hitlog.streaming.ingest import LIVE_TRIGGER
 
 
+# How many partials a result reads beside a snapshot.
+FOLD_BATCHES = 50
+SNAPSHOTS = "_snapshots"
+
+
 class RunningAggregate:
     """A keyed aggregate maintained from a stream of parsed log rows.
 
@@ -71,6 +79,7 @@ class RunningAggregate:
         checkpoint: str,
         trigger: dict | None = None,
         per_batch: Callable[[DataFrame], DataFrame] | None = None,
+        keep_seconds: float = KEEP_SECONDS,
     ) -> StreamingQuery:
         """Start maintaining partials in ``store`` from a stream of log rows.
 
@@ -83,9 +92,17 @@ class RunningAggregate:
         seed = stream.sparkSession.createDataFrame([], self.schema)
         seed.write.mode("ignore").parquet(f"{store}/batch=-1")
 
+        notes = Notes(stream.sparkSession, store)
+        made: list[str] = []
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             rows = per_batch(batch) if per_batch else batch
             self.partial(rows).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+            made.append(f"{store}/batch={batch_id}")
+            if batch_id - notes.newest().get("upto", -1) >= FOLD_BATCHES:
+                self.fold(stream.sparkSession, store, notes, batch_id)
+                notes.replace(made[:], keep_seconds)
+                made[:] = [f"{store}/{notes.newest()['snapshot']}"]
 
         return (
             stream.writeStream.foreachBatch(write_batch)
@@ -94,9 +111,19 @@ class RunningAggregate:
             .start()
         )
 
+    def fold(self, spark: SparkSession, store: str, notes: Notes, upto: int) -> None:
+        """Put the sums of all batches up to ``upto`` in their place."""
+        snapshot = f"{SNAPSHOTS}/{upto}-{uuid.uuid4().hex[:8]}"
+        self.totals(spark, store).write.parquet(f"{store}/{snapshot}")
+        notes.write({"upto": upto, "snapshot": snapshot})
+
     def totals(self, spark: SparkSession, store: str) -> DataFrame:
-        """Partials combined per key."""
-        parts = spark.read.schema(self.schema).parquet(store)
+        """The snapshot and the partials after it, combined per key."""
+        note = Notes(spark, store).newest()
+        batches = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        parts = spark.read.schema(batches).parquet(store).where(F.col("batch") > note.get("upto", -2)).drop("batch")
+        if note:
+            parts = parts.unionByName(spark.read.schema(self.schema).parquet(f"{store}/{note['snapshot']}"))
         measures = [c for c in self.schema.fieldNames() if c not in self.keys]
         combined = [(F.max if c in self.maxima else F.sum)(c).alias(c) for c in measures]
         return parts.groupBy(*self.keys).agg(*combined)

@@ -238,3 +238,29 @@ def test_repeated_requests_are_stored_once_across_batches(spark, scratch):
 
     backfill(records(spark, numbered[:6] + 2 * numbered[6:]), f"{scratch}/batch", "all")
     assert multiset(read_log_table(spark, table).drop("payload_sha256")) == multiset(read_log_table(spark, f"{scratch}/batch"))
+
+
+def test_running_totals_are_folded_while_the_query_runs(spark, scratch, monkeypatch):
+    configure(spark)
+    monkeypatch.setattr(running, "FOLD_BATCHES", 3)
+    landing, store, ck = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck"
+    os.makedirs(landing)
+    aggregate = running.method_counts()
+
+    def run(keep_seconds):
+        stream = parse_records(record_file_stream(spark, landing, max_files_per_trigger=1))
+        aggregate.start(stream, store, ck, DRAIN_TRIGGER, keep_seconds=keep_seconds).awaitTermination()
+        return {r["method"]: r["count"] for r in aggregate.result(spark, store).collect()}
+
+    for _ in range(8):
+        records(spark, [(0, MESSAGES[0]), (1, MESSAGES[2])]).coalesce(1).write.mode("append").parquet(landing)
+    assert run(0.0) == {"GET": 8, "POST": 8}
+    assert sorted(d for d in os.listdir(store) if d.startswith("batch")) == ["batch=-1", "batch=6", "batch=7"]
+
+    # A crash after a batch was folded but before it was committed: it is replayed on restart.
+    for n in (5, 6, 7):
+        for name in (f"{n}", f".{n}.crc"):
+            os.remove(os.path.join(ck, "commits", name)) if os.path.exists(os.path.join(ck, "commits", name)) else None
+    assert run(3600.0) == {"GET": 8, "POST": 8}
+    records(spark, [(2, MESSAGES[0])]).coalesce(1).write.mode("append").parquet(landing)
+    assert run(3600.0) == {"GET": 9, "POST": 8}
