@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.wire import parse_records
-from hitlog.operators import audit, filters, ranking, traffic
+from hitlog.operators import audit, filters, ranking, traffic, visitors
 from hitlog.plans.dashboards import history_panels, live_panels, stack_live_charts
 from hitlog.session import configure
 from hitlog.sources.extract import extract_since, type_extract
@@ -232,3 +232,18 @@ def late_rows_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event minute, records that reached the topic only after the minute ended."""
     parsed = parse_records(_messages(spark, tables_dir), keep=["timestamp"])
     return audit.late_rows_by_minute(parsed)
+
+
+def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the stored log in which at least half of all requests failed."""
+    return visitors.incidents(_store(spark, tables_dir))
+
+
+def page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and latency percentiles per page of the stored log."""
+    return visitors.page_health(_store(spark, tables_dir))
+
+
+def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored requests grouped into visits."""
+    return visitors.visits(_store(spark, tables_dir))
