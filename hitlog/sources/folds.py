@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitlog.sources.notes import Notes
+from hitlog.sources.notes import newest_notes
 
 # The last partition column: which delivery wrote a file. Readers leave it out.
 LOAD_COLUMN = "load"
@@ -37,7 +37,7 @@ class Fold(NamedTuple):
 
 def listed_folds(spark: SparkSession, path: str) -> list[Fold]:
     """The folds in force in the table at ``path``."""
-    return [Fold(*fold) for fold in Notes(spark, path).newest().get("folds", [])]
+    return [Fold(*fold) for note in newest_notes(spark, path) for fold in note.get("folds", [])]
 
 
 def visible(folds: list[Fold]) -> Column:

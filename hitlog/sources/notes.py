@@ -6,7 +6,8 @@ replaced by a merged one, or a whole set of result tables by the next, while
 others read. Readers take the newest note first and then read the folders it
 names, which therefore stay for a while after they were replaced.
 
-A note has one writer at a time. The files go through Hadoop's file system
+Each name has notes of its own, with one writer at a time: several streams that
+write to one table each keep theirs. The files go through Hadoop's file system
 interface, so they can lie wherever the table does.
 """
 
@@ -24,11 +25,11 @@ KEEP_SECONDS = 3600.0  # how long replaced folders stay for readers that began b
 
 
 class Notes:
-    """The notes of the table at ``path``."""
+    """The notes called ``name`` of the table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str = "current") -> None:
         self.path = spark._jvm.org.apache.hadoop.fs.Path
-        self.folder = f"{path.rstrip('/')}/{NOTES_FOLDER}"
+        self.folder = f"{path.rstrip('/')}/{NOTES_FOLDER}/{name}"
         self.files = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.written: list[str] = []
         self.replaced: list[tuple[float, list[str]]] = []
@@ -71,3 +72,11 @@ class Notes:
         while self.replaced and self.replaced[0][0] <= now:
             for folder in self.replaced.pop(0)[1]:
                 self.files.delete(self.path(folder), True)
+
+
+def newest_notes(spark: SparkSession, path: str) -> list[dict]:
+    """The newest note of every name beside the table at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{NOTES_FOLDER}")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    return [Notes(spark, path, name).newest() for name in names]

@@ -52,7 +52,8 @@ def start_ingest(
     """Start adding parsed records from a streaming source to the log table.
 
     ``query_name`` tells this stream's rows from those of other streams; it
-    must stay the same across restarts. By default it follows from the
+    must stay the same across restarts, and a new checkpoint needs a new name,
+    because batches count from 0 again. By default it follows from the
     checkpoint's path.
     """
     stream = stream_name(checkpoint, query_name)
