@@ -68,11 +68,9 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = corpus.documents(spark, tables_dir).select(
         "doc_id", "source", "lang", size.alias("size"), checksum.alias("text_crc32")
     )
-    near = {
-        "size": F.log2("size"),
-        "source": sharding.text_value(F.col("source")),
-        "lang": sharding.text_value(F.col("lang")),
-    }
+    for column in ("source", "lang"):
+        items = sharding.with_place(items, column, f"{column}_place")
+    near = {"size": F.log2("size"), "source": F.col("source_place"), "lang": F.col("lang_place")}
     placed = sharding.kd_shards(items, "doc_id", "size", near, SHARDS)
     return placed.select(
         "item.doc_id", "item.size", "item.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",

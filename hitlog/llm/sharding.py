@@ -18,16 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.llm.corpus import frozen
+from hitlog.operators.ranking import numbered
 from hitlog.session import broadcast_if_small
 
 VALUE_BITS, HASH_BITS, DIGIT_BITS = 20, 28, 16
 NUMBERED_ROWS = 100_000  # rows that one task numbers
 
 
-def text_value(column: Column) -> Column:
-    """Where a text stands in alphabetical order: its first six bytes read as one number."""
-    head = F.substring(F.coalesce(column.cast("binary"), F.lit(b"")), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+def with_place(items: DataFrame, column: str, name: str) -> DataFrame:
+    """Add where each text of ``column`` stands among its different values in alphabetical order; NULL stands first."""
+    values = numbered(items.select(column).where(F.col(column).isNotNull()).distinct(), [F.col(column)], name)
+    placed = items.join(broadcast_if_small(values, values.count()), column, "left")
+    return placed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def scaled(points: DataFrame, dimensions: list[str]) -> DataFrame:
