@@ -88,3 +88,8 @@ def write_messages_kafka(messages: DataFrame, options: dict[str, str]) -> None:
 def read_messages_text(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of a text folder, one per line, as column ``value``."""
     return spark.read.text(folder)
+
+
+def message_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of text folders, one per line, as a stream; ``folder`` may be a pattern."""
+    return spark.readStream.text(folder)
