@@ -13,9 +13,9 @@ at random a line is found in 95 % of cases or more, with a tenth replaced in ove
 NULL and empty texts and empty lines are left alone. In scripts without spaces
 each character counts as a word, and twice as many are needed. All steps are
 DataFrame operations. Lines that share a common passage fall into common buckets
-without being similar. They are compared with a few lines of each bucket and then
-meet in narrower ones, so the comparisons grow with the number of lines, not with
-its square.
+without being similar. In a crowded bucket each line is first compared with a few
+others, which connects groups of near copies. What stays apart then goes through an
+exact search by its rarer pairs of words, which finds every similar pair that is left.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SMALLEST = 6  # hashes kept of each line
 LEADS = 8  # forms of a bucket that all others in it are compared with
+IDS_FOR_ALL = 1_000_000  # ids of eight bytes that may be sent to every task
 COMMON_LETTERS = 10  # pairs of words with fewer letters are mostly common ones
 FIRST_LETTER, LETTERS = 0x4E00, 20_000  # code points that stand for words
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
@@ -56,7 +57,7 @@ def form_words(form: Column) -> Column:
 
 
 def sketches(lines: DataFrame, min_words: int) -> DataFrame:
-    """``(form_id, n_words, hash_0, ...)``: the smallest hashes of each line's word pairs.
+    """``(doc_id, line_no, form_id, n_words, hash_0, ...)``: the smallest hashes of each line's word pairs.
 
     Pairs of short words come last, since lines that have only such pairs in
     common are rarely similar. Lines of too few words get no hashes.
@@ -69,14 +70,15 @@ def sketches(lines: DataFrame, min_words: int) -> DataFrame:
 
     form = F.col("form")
     least = F.when(unspaced(form), 2 * min_words).otherwise(min_words)
-    split = lines.select(F.xxhash64("form").alias("form_id"), form_words(form).alias("words"), least.alias("least"))
+    place = ["doc_id", "line_no", "form_id"]
+    split = lines.withColumn("form_id", F.xxhash64("form")).select(*place, form_words(form).alias("words"), least.alias("least"))
     n_words = F.size("words")
     pairs = F.zip_with(F.slice("words", 1, n_words - 1), F.slice("words", 2, n_words - 1), pair_hash)
     hashed = split.select(
-        "form_id", n_words.alias("n_words"),
+        *place, n_words.alias("n_words"),
         F.when(n_words >= F.col("least"), F.sort_array(F.array_distinct(pairs))).alias("hashes"),
     )
-    return hashed.select("form_id", "n_words", *[F.get("hashes", F.lit(i)).alias(f"hash_{i}") for i in range(SMALLEST)])
+    return hashed.select(*place, "n_words", *[F.get("hashes", F.lit(i)).alias(f"hash_{i}") for i in range(SMALLEST)])
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -85,32 +87,33 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return each.select("doc_id", "line_no", normal_form(F.col("line")).alias("form"))
 
 
-def bucket_keys(shared: int) -> Column:
-    """One key for each choice of ``shared`` hashes of a line."""
-    choices = itertools.combinations(range(SMALLEST), shared)
-    keys = [F.when(F.col(f"hash_{c[-1]}").isNotNull(), F.xxhash64(*[f"hash_{i}" for i in c])) for c in choices]
+def bucket_keys() -> Column:
+    """One key for each choice of two hashes of a line."""
+    choices = itertools.combinations(range(SMALLEST), 2)
+    keys = [F.when(F.col(f"hash_{j}").isNotNull(), F.xxhash64(f"hash_{i}", f"hash_{j}")) for i, j in choices]
     return F.filter(F.array(*keys), lambda key: key.isNotNull())
 
 
-def with_leads(forms: DataFrame, shared: int) -> DataFrame:
-    """``(bucket, form_id, place, leads)``: each form beside the first few of every bucket it is in.
+def with_leads(forms: DataFrame) -> DataFrame:
+    """``(bucket, form_id, n_words, crowded, leads)``: each form beside the first few of every bucket it is in.
 
-    A bucket holds the forms with the same ``shared`` hashes, the most frequent
-    first. Forms that are alone in a bucket are left out.
+    A bucket holds the forms with the same two hashes, the most frequent first.
+    It is crowded when the leads don't bring all its forms together. Forms that
+    are alone in a bucket are left out.
     """
-    keyed = forms.select(F.explode(bucket_keys(shared)).alias("bucket"), "form_id", "n_words", "copies")
-    order = Window.partitionBy("bucket").orderBy(F.desc("copies"), "form_id")
-    beside = F.coalesce(F.lag("form_id").over(order), F.lead("form_id").over(order))
-    placed = keyed.withColumn("beside", beside).where("beside IS NOT NULL").withColumn("place", F.row_number().over(order))
-    lead = F.when(F.col("place") <= LEADS, F.struct("form_id", "n_words"))
-    leads = F.collect_list(lead).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return placed.select("bucket", "form_id", "n_words", "place", leads.alias("leads")).where("place > 1")
+    keyed = forms.select(F.explode(bucket_keys()).alias("bucket"), "form_id", "n_words", "copies")
+    bucket = Window.partitionBy("bucket")
+    order = bucket.orderBy(F.desc("copies"), "form_id")
+    lead = F.when(F.row_number().over(order) <= LEADS, F.struct("form_id", "n_words"))
+    sized = keyed.withColumn("size", F.count(F.lit(1)).over(bucket)).where("size > 1").withColumn("lead", lead)
+    leads = F.collect_list("lead").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sized.select("bucket", "form_id", "n_words", (F.col("size") > LEADS + 1).alias("crowded"), leads.alias("leads"))
 
 
 def lead_pairs(placed: DataFrame, min_similarity: float) -> DataFrame:
-    """``(bucket, form_id, place, a, b)``: each form with the leads of similar length, ``a`` the smaller.
+    """``(bucket, form_id, a, b)``: each form with the leads of similar length, ``a`` the smaller.
 
-    A form that comes after the leads and has none of similar length keeps a row, without ``a`` and ``b``.
+    ``bucket`` is given for crowded buckets only. There a form without such leads keeps a row, without ``a`` and ``b``.
     """
 
     def near_size(lead: Column) -> Column:
@@ -118,10 +121,10 @@ def lead_pairs(placed: DataFrame, min_similarity: float) -> DataFrame:
         return (lead["form_id"] != F.col("form_id")) & (F.abs(F.col("n_words") - lead["n_words"]) <= edits)
 
     near = F.filter("leads", near_size)
-    each = placed.select("bucket", "form_id", "place", F.explode_outer(near).alias("lead"))
+    each = placed.select("crowded", "bucket", "form_id", F.explode_outer(near).alias("lead"))
     a, b = (F.when(F.col("lead").isNotNull(), f("form_id", "lead.form_id")) for f in (F.least, F.greatest))
-    return each.where((F.col("place") > LEADS) | F.col("lead").isNotNull()).select(
-        "bucket", "form_id", "place", a.alias("a"), b.alias("b")
+    return each.where(F.col("crowded") | F.col("lead").isNotNull()).select(
+        F.when(F.col("crowded"), F.col("bucket")).alias("bucket"), "form_id", a.alias("a"), b.alias("b")
     )
 
 
@@ -156,33 +159,71 @@ def form_letters(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     wanted = stored(wanted.select("form_id").distinct(), "line-ids")
     texts = lines.select(F.xxhash64("form").alias("form_id"), "form")
-    texts = texts.join(broadcast_if_small(wanted, wanted.count()), "form_id", "left_semi")
+    texts = texts.join(broadcast_if_small(wanted, wanted.count(), IDS_FOR_ALL), "form_id", "left_semi")
     return texts.select("form_id", word_letters(F.col("form")).alias("letters")).groupBy("form_id").agg(
         F.first("letters").alias("letters")
     )
 
 
-def similar_forms(forms: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between similar forms, enough to connect all that were found similar.
+def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(form_id, root)`` of all forms in crowded buckets whose forms are not all connected yet."""
+    members = pairs.where("bucket IS NOT NULL").select("bucket", "form_id").distinct()
+    rooted = members.join(roots.withColumnRenamed("node", "form_id"), "form_id", "left")
+    rooted = rooted.select("bucket", "form_id", F.coalesce("root", "form_id").alias("root"))
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return rooted.join(split, "bucket", "left_semi").select("form_id", "root").distinct()
 
-    Each form is compared with the leads of its buckets. Those that come after
-    the leads and resemble none of them go on to narrower buckets, which take one
-    more hash to share, and at last to repeated rounds over the narrowest ones.
+
+def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """``(a, b)`` of forms with different roots, among them all that are similar; ``texts(form_id, root, letters)``.
+
+    An edit changes two pairs of neighbouring words at most, so similar forms have
+    a known number of pairs in common. One less than that, each form's most frequent
+    pairs, can be left out: similar forms still meet at one of the others. Equal
+    pairs within a form are numbered and count as different ones.
+    """
+    letters = F.split("letters", "")
+    n_words = F.length("letters")
+    firsts, seconds = F.slice(letters, 1, n_words - 1), F.slice(letters, 2, n_words - 1)
+    two = F.explode(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))).alias("two")
+    counted = texts.select("form_id", "root", n_words.alias("n_words"), two)
+    counted = counted.groupBy("form_id", "root", "n_words", "two").agg(F.count(F.lit(1)).alias("times"))
+    each = counted.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    keyed = each.select("form_id", "root", "n_words", F.xxhash64("two", "number").alias("key"))
+    common = keyed.withColumn("forms", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("forms > 1")
+
+    # A similar form may be the longer one, and allow more edits.
+    edits = F.floor((1 / min_similarity - 1) * F.col("n_words") + 1e-6)
+    frequent = F.row_number().over(Window.partitionBy("form_id").orderBy(F.desc("forms"), "key"))
+    rare = common.withColumn("frequent", frequent).where(F.col("frequent") > F.col("n_words") - 2 - 2 * edits)
+
+    groups = rare.groupBy("key", "root").agg(F.collect_list(F.struct("form_id", "n_words")).alias("forms"))
+    other = groups.select("key", F.col("root").alias("other_root"), F.col("forms").alias("others"))
+    met = groups.join(other, "key").where("root < other_root")
+    met = met.select(F.explode("forms").alias("x"), "others").select("x", F.explode("others").alias("y"))
+    near_size = F.abs(F.col("x.n_words") - F.col("y.n_words")) <= allowed_edits(
+        F.greatest("x.n_words", "y.n_words"), min_similarity
+    )
+    a, b = F.least("x.form_id", "y.form_id"), F.greatest("x.form_id", "y.form_id")
+    return met.where(near_size).select(a.alias("a"), b.alias("b")).distinct()
+
+
+def similar_groups(forms: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``(node, root)``: the smallest form that each form is connected to by similar ones.
+
+    Each form is compared with the leads of its buckets. Forms of crowded buckets
+    that this leaves apart are then searched for all similar pairs among them.
     """
-    links, shared, rest = None, 2, forms
-    while True:
-        pairs = stored(lead_pairs(with_leads(rest, shared), min_similarity), "line-pairs")
-        if links is None:  # later rounds compare some of the same forms
-            met = pairs.select(F.explode(F.array("form_id", "a", "b")).alias("form_id")).where("form_id IS NOT NULL")
-            texts = stored(form_letters(lines, met), "line-letters")
-        found = stored(similar(pairs.where("a IS NOT NULL").select("a", "b"), texts, min_similarity), "line-links")
-        links = found if links is None else links.unionByName(found)
-        later = pairs.where(F.col("place") > LEADS).join(found.withColumn("linked", F.lit(1)), ["a", "b"], "left")
-        apart = later.groupBy("bucket", "form_id").agg(F.count("linked").alias("linked")).where("linked = 0")
-        rest = stored(rest.join(apart.select("form_id").distinct(), "form_id", "left_semi"), "line-rest")
-        if rest.isEmpty():
-            return links
-        shared = min(shared + 1, SMALLEST)
+    pairs = stored(lead_pairs(with_leads(forms), min_similarity), "line-pairs")
+    met = pairs.select(F.explode(F.array("form_id", "a", "b")).alias("form_id")).where("form_id IS NOT NULL")
+    texts = stored(form_letters(lines, met), "line-letters")
+    roots = smallest_reachable(similar(pairs.where("a IS NOT NULL").select("a", "b"), texts, min_similarity))
+    rest = stored(apart(pairs, roots).join(texts, "form_id"), "line-rest")
+    if rest.isEmpty():
+        return roots
+    possible = stored(possible_pairs(rest, min_similarity), "line-possible")
+    found = similar(possible, broadcast_if_small(rest, rest.count()), min_similarity)
+    return smallest_reachable(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def repeated_lines(
@@ -190,15 +231,12 @@ def repeated_lines(
 ) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, exactly or nearly."""
     lines = corpus_lines(docs).where("form <> ''")
-    sketched = sketches(lines, min_words)
-    same_form = [F.first(c).alias(c) for c in sketched.columns[1:]]
+    sketched = stored(sketches(lines, min_words), "line-sketches")
+    same_form = [F.first(c).alias(c) for c in sketched.columns[3:]]
     forms = stored(sketched.groupBy("form_id").agg(F.count(F.lit(1)).alias("copies"), *same_form), "line-forms")
-    links = similar_forms(forms.where("hash_0 IS NOT NULL"), lines, min_similarity)
-
-    roots = smallest_reachable(links)
+    roots = similar_groups(forms.where("hash_0 IS NOT NULL"), lines, min_similarity)
     grouped = forms.join(roots, F.col("form_id") == F.col("node"), "left").where("copies > 1 OR node IS NOT NULL")
-    marked = stored(lines.select("doc_id", "line_no", F.xxhash64("form").alias("form_id")), "line-places")
-    placed = marked.join(grouped.select("form_id", F.coalesce("root", "form_id").alias("root")), "form_id")
+    placed = sketched.select("doc_id", "line_no", "form_id").join(grouped.select("form_id", F.coalesce("root", "form_id").alias("root")), "form_id")
     first = placed.groupBy("root").agg(F.min("doc_id").alias("first_doc"))
     in_first = placed.join(first, "root").withColumn("own", F.col("doc_id") == F.col("first_doc"))
     first_line = in_first.where("own").groupBy("root").agg(F.min("line_no").alias("first_line"))

@@ -57,3 +57,16 @@ def test_lines_around_a_common_passage_are_told_apart(spark):
     found = repeated(spark, lines)
     assert all(i % 2 for i in found)
     assert len(found) >= 57
+
+
+def test_no_similar_lines_are_lost_in_a_crowd(spark):
+    rng = random.Random(9)
+    passage = [f"passage{i}" for i in range(22)]
+    lines = []
+    for _ in range(150):  # made-up lines, two thirds of them the same, and near copies with a sixth replaced
+        own = [f"w{rng.randrange(10**6)}" for _ in range(14)]
+        lines.append(" ".join(own[:7] + passage + own[7:]))
+        for i in rng.sample(range(14), 6):
+            own[i] = f"w{rng.randrange(10**6)}"
+        lines.append(" ".join(own[:7] + passage + own[7:]))
+    assert repeated(spark, lines) == set(range(1, 300, 2))
