@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from hitlog.llm import fuzzy_lines
 
 
@@ -59,7 +60,7 @@ def test_lines_around_a_common_passage_are_told_apart(spark):
     assert len(found) >= 57
 
 
-def test_no_similar_lines_are_lost_in_a_crowd(spark):
+def crowded_lines() -> list[str]:
     rng = random.Random(9)
     passage = [f"passage{i}" for i in range(22)]
     lines = []
@@ -69,4 +70,15 @@ def test_no_similar_lines_are_lost_in_a_crowd(spark):
         for i in rng.sample(range(14), 6):
             own[i] = f"w{rng.randrange(10**6)}"
         lines.append(" ".join(own[:7] + passage + own[7:]))
-    assert repeated(spark, lines) == set(range(1, 300, 2))
+    return lines
+
+
+def test_no_similar_lines_are_lost_in_a_crowd(spark):
+    assert repeated(spark, crowded_lines()) == set(range(1, 300, 2))
+
+
+def test_the_line_stage_keeps_one_of_each_pair_in_a_crowd(spark):
+    lines = crowded_lines()
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, lines[0])], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: "\n".join(lines[::2]), 2: ""}
