@@ -26,7 +26,7 @@ from hitlog.plans.ingest import backfill, read_log_table
 from hitlog.plans.reports import REVIEW_AS_OF
 from hitlog.schema import LOG_SCHEMA, PARTITION_COLUMNS, RAW_ARCHIVE_SCHEMA
 from hitlog.session import configure, scratch_path
-from hitlog.sources.lake import read_partitioned
+from hitlog.sources.lake import archive_rows, read_partitioned
 from hitlog.sources.tables import (
     LOG_MESSAGES,
     LOG_STORE,
@@ -44,7 +44,7 @@ from hitlog.streaming.ingest import (
     start_shared_ingest,
     start_store_ingest,
 )
-from hitlog.streaming.live import LiveView, shown_panels, start_live_refresh, start_live_view
+from hitlog.streaming.live import LiveView, log_table_minutes, shown_panels, start_live_refresh, start_live_view
 from hitlog.streaming.publish import start_publish_text
 
 STREAM_TOP_K = 10
@@ -205,6 +205,13 @@ def stored_minutes(spark: SparkSession, tables_dir: str) -> Callable[[datetime,
     return lambda start, end: time_range(read_log_store(spark, tables_dir), start, end)
 
 
+def hourly_minutes(spark: SparkSession, tables_dir: str) -> Callable[[datetime, datetime], DataFrame]:
+    """The same for many refreshes: the stored log is laid out by hour first, and each refresh reads one hour."""
+    table = scratch_path(spark, "live-log")
+    archive_rows(read_log_store(spark, tables_dir), table, "stored")
+    return log_table_minutes(spark, table)
+
+
 def live_refresh(
     spark: SparkSession, tables_dir: str, results: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -256,7 +263,7 @@ def live_refresh_by_clock(
         if tick >= last:
             done.set()
 
-    view = LiveView(spark, stored_minutes(spark, tables_dir), out)
+    view = LiveView(spark, hourly_minutes(spark, tables_dir), out)
     query = start_live_view(clock, view, ck, {"processingTime": "0 seconds"}, look)
     while query.isActive and not done.wait(0.1):
         pass
