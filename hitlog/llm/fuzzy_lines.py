@@ -177,10 +177,11 @@ def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     """``(a, b)`` of forms with different roots, among them all that are similar; ``texts(form_id, root, letters)``.
 
-    An edit changes two pairs of neighbouring words at most, so similar forms have
-    a known number of pairs in common. One less than that, each form's most frequent
-    pairs, can be left out: similar forms still meet at one of the others. Equal
-    pairs within a form are numbered and count as different ones.
+    An edit changes two pairs of neighbouring words at most. So similar forms have
+    in common one of the ``2 * edits + 1`` rarest pairs of each, and meet there.
+    Equal pairs within a form are numbered and count as different ones. Where all
+    forms with a pair also have the same rarer one, as within a common passage,
+    they meet at that one already, and the pair is left out.
     """
     letters = F.split("letters", "")
     n_words = F.length("letters")
@@ -190,22 +191,31 @@ def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     counted = counted.groupBy("form_id", "root", "n_words", "two").agg(F.count(F.lit(1)).alias("times"))
     each = counted.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
     keyed = each.select("form_id", "root", "n_words", F.xxhash64("two", "number").alias("key"))
-    common = keyed.withColumn("forms", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("forms > 1")
-
-    # A similar form may be the longer one, and allow more edits.
-    edits = F.floor((1 / min_similarity - 1) * F.col("n_words") + 1e-6)
-    frequent = F.row_number().over(Window.partitionBy("form_id").orderBy(F.desc("forms"), "key"))
-    rare = common.withColumn("frequent", frequent).where(F.col("frequent") > F.col("n_words") - 2 - 2 * edits)
-
-    groups = rare.groupBy("key", "root").agg(F.collect_list(F.struct("form_id", "n_words")).alias("forms"))
-    other = groups.select("key", F.col("root").alias("other_root"), F.col("forms").alias("others"))
-    met = groups.join(other, "key").where("root < other_root")
-    met = met.select(F.explode("forms").alias("x"), "others").select("x", F.explode("others").alias("y"))
-    near_size = F.abs(F.col("x.n_words") - F.col("y.n_words")) <= allowed_edits(
-        F.greatest("x.n_words", "y.n_words"), min_similarity
+    same_key = Window.partitionBy("key")
+    common = keyed.withColumn("forms", F.count(F.lit(1)).over(same_key)).where("forms > 1")
+
+    # Ranks count from the rarest pair. A similar form may be the longer one, and allow more edits.
+    order = Window.partitionBy("form_id").orderBy(F.desc("forms"), "key")
+    rank = F.col("n_words") - F.row_number().over(order)
+    ranked = common.select("*", rank.alias("rank"), F.coalesce(F.lead("key").over(order), "key").alias("rarer"))
+    rare = ranked.where(F.col("rank") <= 2 * F.floor((1 / min_similarity - 1) * F.col("n_words") + 1e-6) + 1)
+    rare = rare.select("*", F.min("rarer").over(same_key).alias("least"), F.max("rarer").over(same_key).alias("most"))
+    needed = rare.where("least < most OR least = key")
+
+    groups = needed.groupBy("key", "root").agg(
+        F.collect_list(F.struct("form_id", "n_words", "rank")).alias("forms"),
+        F.min("n_words").alias("shortest"), F.max("n_words").alias("longest"), F.min("rank").alias("rank"),
     )
+    other = groups.select("key", *[F.col(c).alias(f"other_{c}") for c in groups.columns[1:]])
+    edits = allowed_edits(F.greatest("longest", "other_longest"), min_similarity)
+    apart_by = F.greatest(F.col("shortest") - F.col("other_longest"), F.col("other_shortest") - F.col("longest"))
+    near = (apart_by <= edits) & (F.greatest("rank", "other_rank") <= 2 * edits + 1)
+    met = groups.join(other, "key").where((F.col("root") < F.col("other_root")) & near)
+    met = met.select(F.explode("forms").alias("x"), "other_forms").select("x", F.explode("other_forms").alias("y"))
+    edits = allowed_edits(F.greatest("x.n_words", "y.n_words"), min_similarity)
+    near = (F.abs(F.col("x.n_words") - F.col("y.n_words")) <= edits) & (F.greatest("x.rank", "y.rank") <= 2 * edits + 1)
     a, b = F.least("x.form_id", "y.form_id"), F.greatest("x.form_id", "y.form_id")
-    return met.where(near_size).select(a.alias("a"), b.alias("b")).distinct()
+    return met.where(near).select(a.alias("a"), b.alias("b")).distinct()
 
 
 def similar_groups(forms: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:

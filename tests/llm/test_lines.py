@@ -82,3 +82,18 @@ def test_the_line_stage_keeps_one_of_each_pair_in_a_crowd(spark):
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, lines[0])], "doc_id long, text string")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert kept == {1: "\n".join(lines[::2]), 2: ""}
+
+
+def test_only_lines_that_may_be_similar_meet_around_a_common_passage(spark):
+    rng = random.Random(10)
+    passage = [chr(0x4E00 + i) for i in range(56)]
+    texts = []
+    for i in range(0, 60, 2):  # made-up lines of 100 words, and a copy of each with ten words replaced
+        own = [chr(0x4E00 + 100 + n) for n in rng.sample(range(15_000), 44)]
+        texts.append((i, i, "".join(own[:20] + passage + own[20:])))
+        own[5:15] = [chr(0x4E00 + 16_000 + 10 * i + n) for n in range(10)]
+        texts.append((i + 1, i + 1, "".join(own[:20] + passage + own[20:])))
+    forms = spark.createDataFrame(texts, "form_id long, root long, letters string")
+    pairs = {tuple(r) for r in fuzzy_lines.possible_pairs(forms, 0.8).collect()}
+    assert {(i, i + 1) for i in range(0, 60, 2)} <= pairs
+    assert len(pairs) < 60
