@@ -165,22 +165,25 @@ def settle(bucket: int, asked: pd.DataFrame, crowded: int) -> pd.DataFrame:
 def earlier_starts(contexts: list[bytes], length: int) -> np.ndarray:
     """For contexts laid end to end, each followed by an end mark: where a string starts that started before.
 
-    Suffixes are sorted by doubling. Within a run of equal preceding symbols the
+    Suffixes are sorted by doubling; those that have found their place are not
+    sorted again. Within a run of equal preceding symbols the
     neighbour in sorted order moves along with the position, so neighbours and
     match lengths are kept for the first of each run only.
     """
     ends = np.cumsum([len(c) + 1 for c in contexts]) - 1
     symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64) + len(contexts)
     symbols[ends] = np.arange(len(contexts))
-    n, rank, step = len(symbols), symbols, 1
-    while True:
-        order = np.argsort(rank, kind="stable")
-        ranked = np.cumsum(np.append(False, np.diff(rank[order]) != 0))
-        rank = np.empty(n, np.int64)
-        rank[order] = ranked
-        if ranked[-1] == n - 1:
-            break
-        rank = rank * (n + 1) + np.append(rank[step:] + 1, np.zeros(min(step, n), np.int64))[:n]
+    n, step = len(symbols), 1
+    order, rank, key = np.arange(n), np.empty(n, np.int64), symbols
+    tied = np.arange(n)  # places in sorted order that are not settled yet
+    while len(tied):
+        by_key = np.argsort(key)
+        suffixes, key = order[tied][by_key], key[by_key]
+        order[tied] = suffixes
+        new = np.append(True, np.diff(key) != 0)
+        rank[suffixes] = tied[new][np.cumsum(new) - 1]
+        tied = tied[~(new & np.append(new[1:], True))]
+        key = rank[order[tied]] * n + rank[order[tied] + step]
         step *= 2
     preceding = symbols[order - 1]
     heads = np.flatnonzero(np.append(True, np.diff(preceding) != 0) | (order == 0) | (np.roll(order, 1) == 0))

@@ -64,3 +64,13 @@ def test_a_block_asks_about_each_context_once():
     block = repeats.Block(pd.Series(row), 100)
     assert len(block.anchors) > 10_000 and len(block.first) < 10
     assert set(block.doc_ids[block.place[block.first]]) == {0, 1}
+
+
+def test_suffixes_in_their_place_are_not_sorted_again(monkeypatch):
+    rng = random.Random(11)
+    contexts = [rng.randbytes(200) for _ in range(200)]
+    contexts[7] = contexts[3][:160] + contexts[7][160:]
+    n, sizes, sort = sum(len(c) + 1 for c in contexts), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **options: sizes.append(len(values)) or sort(values, **options))
+    assert repeats.earlier_starts(contexts, 100).sum() == 61
+    assert sum(sizes) < 5 * n
