@@ -15,7 +15,9 @@ each character counts as a word, and twice as many are needed. All steps are
 DataFrame operations. Lines that share a common passage fall into common buckets
 without being similar. In a crowded bucket each line is first compared with a few
 others, which connects groups of near copies. What stays apart then goes through an
-exact search by its rarer pairs of words, which finds every similar pair that is left.
+exact search by its rarer pairs of words, which connects all groups with similar lines.
+There whole groups meet first, and only lines that may be similar by their distance
+from the centre of their group are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from hitlog.llm.components import smallest_reachable
 from hitlog.llm.corpus import stored
 from hitlog.session import broadcast_if_small
+from hitlog.sources.tables import spread
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -39,10 +42,9 @@ FIRST_LETTER, LETTERS = 0x4E00, 20_000  # code points that stand for words
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
-def normal_form(line: Column) -> Column:
-    """Lower case, with spaces for tabs and carriage returns, and none around it."""
-    spaced = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.trim(spaced)
+def evened(text: Column) -> Column:
+    """Lower case, with spaces for tabs and carriage returns."""
+    return F.translate(F.lower(text), "\t\r", "  ")
 
 
 def unspaced(form: Column) -> Column:
@@ -83,8 +85,9 @@ def sketches(lines: DataFrame, min_words: int) -> DataFrame:
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, form)`` of every line, numbered from 0."""
-    each = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    return each.select("doc_id", "line_no", normal_form(F.col("line")).alias("form"))
+    text = evened(F.coalesce("text", F.lit("")))
+    each = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return each.select("doc_id", "line_no", F.trim("line").alias("form"))
 
 
 def bucket_keys() -> Column:
@@ -175,7 +178,7 @@ def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """``(a, b)`` of forms with different roots, among them all that are similar; ``texts(form_id, root, letters)``.
+    """``(a, b)`` of roots, among them all that have similar forms; ``texts(form_id, root, letters)``.
 
     An edit changes two pairs of neighbouring words at most. So similar forms have
     in common one of the ``2 * edits + 1`` rarest pairs of each, and meet there.
@@ -203,36 +206,72 @@ def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     needed = rare.where("least < most OR least = key")
 
     groups = needed.groupBy("key", "root").agg(
-        F.collect_list(F.struct("form_id", "n_words", "rank")).alias("forms"),
-        F.min("n_words").alias("shortest"), F.max("n_words").alias("longest"), F.min("rank").alias("rank"),
+        F.min("n_words").alias("shortest"), F.max("n_words").alias("longest"), F.min("rank").alias("rank")
     )
     other = groups.select("key", *[F.col(c).alias(f"other_{c}") for c in groups.columns[1:]])
     edits = allowed_edits(F.greatest("longest", "other_longest"), min_similarity)
     apart_by = F.greatest(F.col("shortest") - F.col("other_longest"), F.col("other_shortest") - F.col("longest"))
     near = (apart_by <= edits) & (F.greatest("rank", "other_rank") <= 2 * edits + 1)
     met = groups.join(other, "key").where((F.col("root") < F.col("other_root")) & near)
-    met = met.select(F.explode("forms").alias("x"), "other_forms").select("x", F.explode("other_forms").alias("y"))
-    edits = allowed_edits(F.greatest("x.n_words", "y.n_words"), min_similarity)
-    near = (F.abs(F.col("x.n_words") - F.col("y.n_words")) <= edits) & (F.greatest("x.rank", "y.rank") <= 2 * edits + 1)
-    a, b = F.least("x.form_id", "y.form_id"), F.greatest("x.form_id", "y.form_id")
-    return met.where(near).select(a.alias("a"), b.alias("b")).distinct()
+    return met.select(F.col("root").alias("a"), F.col("other_root").alias("b")).distinct()
+
+
+def around_centres(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``texts`` with the ``centre`` of each root, its form with the most ``links(a, b)``, and how ``far`` each form is from it."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("form_id")).groupBy("form_id").agg(F.count(F.lit(1)).alias("links"))
+    best = F.max_by("letters", F.struct(F.coalesce("links", F.lit(0)), "form_id")).alias("centre")
+    centres = texts.join(linked, "form_id", "left").groupBy("root").agg(best)
+    far = F.when(F.col("letters") == F.col("centre"), 0).otherwise(F.levenshtein("letters", "centre"))
+    return texts.join(centres, "root").withColumn("far", far)
+
+
+def pairs_within_reach(met: DataFrame, placed: DataFrame, min_similarity: float) -> DataFrame:
+    """``(a, b)`` of the forms under the roots ``met(a, b)`` that their distances from the centres allow to be similar.
+
+    Two forms differ by at least the distance between the centres less their own
+    distances from these. ``placed`` comes from :func:`around_centres`.
+    """
+    n_words = F.length("letters")
+    groups = placed.groupBy("root").agg(
+        F.first("centre").alias("centre"), F.max("far").alias("radius"), F.max(n_words).alias("longest")
+    )
+    forms = placed.select("root", "form_id", n_words.alias("n_words"), "far")
+    n_forms = placed.count()
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        named = rows.select(F.col("root").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "root"])
+        return broadcast_if_small(named, n_forms)
+
+    def reach(far_a: str, far_b: str, words_a: str, words_b: str) -> Column:
+        return F.col(far_a) + F.col(far_b) + allowed_edits(F.greatest(words_a, words_b), min_similarity)
+
+    farthest = reach("radius_a", "radius_b", "longest_a", "longest_b")
+    gap = F.call_function("levenshtein", "centre_a", "centre_b", farthest)  # -1 beyond the farthest
+    near = spread(met, ("a", "b")).join(side(groups, "a"), "a").join(side(groups, "b"), "b").withColumn("gap", gap).where("gap >= 0")
+    near = near.select("a", "b", "gap", "radius_b", "longest_b")
+    one = near.join(side(forms, "a"), "a").where(F.col("gap") <= reach("far_a", "radius_b", "n_words_a", "longest_b"))
+    both = one.join(side(forms, "b"), "b").where(F.col("gap") <= reach("far_a", "far_b", "n_words_a", "n_words_b"))
+    return both.select(F.col("form_id_a").alias("a"), F.col("form_id_b").alias("b"))
 
 
 def similar_groups(forms: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """``(node, root)``: the smallest form that each form is connected to by similar ones.
 
     Each form is compared with the leads of its buckets. Forms of crowded buckets
-    that this leaves apart are then searched for all similar pairs among them.
+    that this leaves apart are then searched for similar ones in other groups.
     """
     pairs = stored(lead_pairs(with_leads(forms), min_similarity), "line-pairs")
     met = pairs.select(F.explode(F.array("form_id", "a", "b")).alias("form_id")).where("form_id IS NOT NULL")
     texts = stored(form_letters(lines, met), "line-letters")
-    roots = smallest_reachable(similar(pairs.where("a IS NOT NULL").select("a", "b"), texts, min_similarity))
-    rest = stored(apart(pairs, roots).join(texts, "form_id"), "line-rest")
-    if rest.isEmpty():
+    links = stored(similar(pairs.where("a IS NOT NULL").select("a", "b"), texts, min_similarity), "line-links")
+    roots = smallest_reachable(links)
+    rest = stored(around_centres(apart(pairs, roots).join(texts, "form_id"), links), "line-rest")
+    n_forms = rest.count()
+    if not n_forms:
         return roots
-    possible = stored(possible_pairs(rest, min_similarity), "line-possible")
-    found = similar(possible, broadcast_if_small(rest, rest.count()), min_similarity)
+    met = stored(possible_pairs(rest, min_similarity), "line-groups")
+    possible = stored(pairs_within_reach(met, rest, min_similarity), "line-possible")
+    found = similar(possible, broadcast_if_small(rest, n_forms), min_similarity)
     return smallest_reachable(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 

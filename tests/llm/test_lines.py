@@ -97,3 +97,25 @@ def test_only_lines_that_may_be_similar_meet_around_a_common_passage(spark):
     pairs = {tuple(r) for r in fuzzy_lines.possible_pairs(forms, 0.8).collect()}
     assert {(i, i + 1) for i in range(0, 60, 2)} <= pairs
     assert len(pairs) < 60
+
+
+def test_a_group_of_near_copies_is_not_compared_line_by_line(spark):
+    base = [chr(0x4E00 + i) for i in range(100)]
+    fresh = (chr(0x5000 + i) for i in range(1000))
+
+    def changed(words, start, count):
+        return words[:start] + [next(fresh) for _ in range(count)] + words[start + count:]
+
+    outlying = changed(base, 70, 15)
+    group = [base, *[changed(base, i, 1) for i in range(40)], outlying]
+    alone = [changed(outlying, 85, 15), *[changed(base, 70, 30) for _ in range(10)]]  # only the first is similar, to the outlying one
+    texts = [(i, 0, "".join(words)) for i, words in enumerate(group)]
+    texts += [(i, i, "".join(words)) for i, words in enumerate(alone, len(group))]
+    forms = spark.createDataFrame(texts, "form_id long, root long, letters string")
+    links = spark.createDataFrame([(0, i) for i in range(1, len(group))], "a long, b long")
+    placed = fuzzy_lines.around_centres(forms, links)
+    pairs = fuzzy_lines.pairs_within_reach(fuzzy_lines.possible_pairs(forms, 0.8), placed, 0.8)
+    compared = {tuple(sorted(r)) for r in pairs.collect()}
+    assert (len(group) - 1, len(group)) in compared
+    assert len(compared) < 20
+    assert fuzzy_lines.similar(pairs, forms, 0.8).count() == 1
