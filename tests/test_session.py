@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hitlog.session import checkpoint_root, scratch_path
+from hitlog.session import checkpoint_root, configure, scratch_path
 
 
 class Conf:
@@ -55,3 +55,8 @@ def test_local_session_without_a_setting_gets_a_private_folder():
     session = Session("local[4]")
     root = checkpoint_root(session)
     assert root and session.conf.get("spark.checkpoint.dir") == root
+
+
+def test_partitioned_writes_do_not_sort_a_busy_hour(spark):
+    configure(spark)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1  # with fewer, Spark sorts all rows by folder
