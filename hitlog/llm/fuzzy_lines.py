@@ -38,7 +38,8 @@ SMALLEST = 6  # hashes kept of each line
 LEADS = 8  # forms of a bucket that all others in it are compared with
 IDS_FOR_ALL = 1_000_000  # ids of eight bytes that may be sent to every task
 COMMON_LETTERS = 10  # pairs of words with fewer letters are mostly common ones
-FIRST_LETTER, LETTERS = 0x4E00, 20_000  # code points that stand for words
+CROWD = 50  # forms with a pair of words in common that may all meet there
+SURROGATES, FREE_BITS = 0xD800DC00, 0x03FF03FF  # of a code point beyond the first 65,536 in UTF-16
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
@@ -132,8 +133,8 @@ def lead_pairs(placed: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def word_letters(form: Column) -> Column:
-    """A text with one letter for each word of ``form``, so that edit distance counts words."""
-    letter = F.transform(form_words(form), lambda w: F.hex(FIRST_LETTER + F.pmod(F.xxhash64(w), F.lit(LETTERS))))
+    """A text with one letter, of a million, for each word of ``form``, so that edit distance counts words."""
+    letter = F.transform(form_words(form), lambda w: F.hex(F.xxhash64(w).bitwiseAND(FREE_BITS).bitwiseOR(SURROGATES)))
     return F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
 
 
@@ -177,42 +178,71 @@ def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(split, "bucket", "left_semi").select("form_id", "root").distinct()
 
 
+def by_rareness(texts: DataFrame, parts: Column, n_parts: Column) -> DataFrame:
+    """``(form_id, root, n_words, key, forms, rank, rarer)``: which of its ``n_parts`` parts each form has in common with others.
+
+    Equal parts within a form are numbered and count as different ones. ``forms``
+    is how many have the part. Ranks count from the form's rarest part, and
+    ``rarer`` is the key of the next rarer one in common, or its own.
+    """
+    n_words = F.length("letters").alias("n_words")
+    each = texts.select("form_id", "root", n_words, F.explode(parts).alias("part"))
+    counted = each.groupBy("form_id", "root", "n_words", "part").agg(F.count(F.lit(1)).alias("times"))
+    numbered = counted.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    keyed = numbered.select("form_id", "root", "n_words", F.xxhash64("part", "number").alias("key"))
+    common = keyed.withColumn("forms", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("forms > 1")
+    order = Window.partitionBy("form_id").orderBy(F.desc("forms"), "key")
+    rank = n_parts + 1 - F.row_number().over(order)
+    rarer = F.coalesce(F.lead("key").over(order), "key")
+    return common.select("form_id", "root", "n_words", "key", "forms", rank.alias("rank"), rarer.alias("rarer"))
+
+
+def most_edits(min_similarity: float) -> Column:
+    """How many words of a form may differ from a similar one, which may be the longer."""
+    return F.floor((1 / min_similarity - 1) * F.col("n_words") + 1e-6)
+
+
+def rare_words(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """``(form_id, root, n_words, word, word_rank)``: an edit changes one word at most, so similar forms have one of these in common."""
+    words = by_rareness(texts, F.split("letters", ""), F.col("n_words")).where(F.col("rank") <= most_edits(min_similarity) + 1)
+    return words.select("form_id", "root", "n_words", F.col("key").alias("word"), F.col("rank").alias("word_rank"))
+
+
 def possible_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     """``(a, b)`` of roots, among them all that have similar forms; ``texts(form_id, root, letters)``.
 
     An edit changes two pairs of neighbouring words at most. So similar forms have
     in common one of the ``2 * edits + 1`` rarest pairs of each, and meet there.
-    Equal pairs within a form are numbered and count as different ones. Where all
-    forms with a pair also have the same rarer one, as within a common passage,
-    they meet at that one already, and the pair is left out.
+    Where all forms with a pair also have the same rarer one, as within a common
+    passage, they meet at that one already, and the pair is left out.
+
+    Where a pair is in many forms, only those meet that have one of their
+    ``edits + 1`` rarest words in common too: what surrounds a common passage tells
+    its lines apart.
     """
     letters = F.split("letters", "")
-    n_words = F.length("letters")
-    firsts, seconds = F.slice(letters, 1, n_words - 1), F.slice(letters, 2, n_words - 1)
-    two = F.explode(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))).alias("two")
-    counted = texts.select("form_id", "root", n_words.alias("n_words"), two)
-    counted = counted.groupBy("form_id", "root", "n_words", "two").agg(F.count(F.lit(1)).alias("times"))
-    each = counted.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
-    keyed = each.select("form_id", "root", "n_words", F.xxhash64("two", "number").alias("key"))
+    firsts, seconds = F.slice(letters, 1, F.length("letters") - 1), F.slice(letters, 2, F.length("letters") - 1)
+    pairs = by_rareness(texts, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)), F.col("n_words") - 1)
     same_key = Window.partitionBy("key")
-    common = keyed.withColumn("forms", F.count(F.lit(1)).over(same_key)).where("forms > 1")
-
-    # Ranks count from the rarest pair. A similar form may be the longer one, and allow more edits.
-    order = Window.partitionBy("form_id").orderBy(F.desc("forms"), "key")
-    rank = F.col("n_words") - F.row_number().over(order)
-    ranked = common.select("*", rank.alias("rank"), F.coalesce(F.lead("key").over(order), "key").alias("rarer"))
-    rare = ranked.where(F.col("rank") <= 2 * F.floor((1 / min_similarity - 1) * F.col("n_words") + 1e-6) + 1)
+    rare = pairs.where(F.col("rank") <= 2 * most_edits(min_similarity) + 1)
     rare = rare.select("*", F.min("rarer").over(same_key).alias("least"), F.max("rarer").over(same_key).alias("most"))
-    needed = rare.where("least < most OR least = key")
+    needed = rare.where("least < most OR least = key").select("form_id", "root", "n_words", "key", "forms", "rank")
+    needed = stored(needed, "line-keys")
+
+    crowded = needed.where(F.col("forms") > CROWD)
+    words = rare_words(texts.join(crowded.select("form_id").distinct(), "form_id", "left_semi"), min_similarity)
+    anywhere = needed.where(F.col("forms") <= CROWD).withColumns({"word": F.lit(0).cast("long"), "word_rank": F.lit(1)})
+    places = anywhere.unionByName(crowded.join(words.select("form_id", "word", "word_rank"), "form_id"))
 
-    groups = needed.groupBy("key", "root").agg(
-        F.min("n_words").alias("shortest"), F.max("n_words").alias("longest"), F.min("rank").alias("rank")
+    groups = places.groupBy("key", "word", "root").agg(
+        F.min("n_words").alias("shortest"), F.max("n_words").alias("longest"),
+        F.min("rank").alias("rank"), F.min("word_rank").alias("word_rank"),
     )
-    other = groups.select("key", *[F.col(c).alias(f"other_{c}") for c in groups.columns[1:]])
+    other = groups.select("key", "word", *[F.col(c).alias(f"other_{c}") for c in groups.columns[2:]])
     edits = allowed_edits(F.greatest("longest", "other_longest"), min_similarity)
     apart_by = F.greatest(F.col("shortest") - F.col("other_longest"), F.col("other_shortest") - F.col("longest"))
-    near = (apart_by <= edits) & (F.greatest("rank", "other_rank") <= 2 * edits + 1)
-    met = groups.join(other, "key").where((F.col("root") < F.col("other_root")) & near)
+    rare_enough = (F.greatest("rank", "other_rank") <= 2 * edits + 1) & (F.greatest("word_rank", "other_word_rank") <= edits + 1)
+    met = groups.join(other, ["key", "word"]).where((F.col("root") < F.col("other_root")) & (apart_by <= edits) & rare_enough)
     return met.select(F.col("root").alias("a"), F.col("other_root").alias("b")).distinct()
 
 
@@ -229,17 +259,17 @@ def pairs_within_reach(met: DataFrame, placed: DataFrame, min_similarity: float)
     """``(a, b)`` of the forms under the roots ``met(a, b)`` that their distances from the centres allow to be similar.
 
     Two forms differ by at least the distance between the centres less their own
-    distances from these. ``placed`` comes from :func:`around_centres`.
+    distances from these. Forms of large groups must also have one of their rarest
+    words in common. ``placed`` comes from :func:`around_centres`.
     """
     n_words = F.length("letters")
     groups = placed.groupBy("root").agg(
-        F.first("centre").alias("centre"), F.max("far").alias("radius"), F.max(n_words).alias("longest")
+        F.first("centre").alias("centre"), F.max("far").alias("radius"), F.max(n_words).alias("longest"), F.count(F.lit(1)).alias("forms")
     )
-    forms = placed.select("root", "form_id", n_words.alias("n_words"), "far")
     n_forms = placed.count()
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        named = rows.select(F.col("root").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "root"])
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        named = rows.select(F.col("root").alias(name), *keys, *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c not in ("root", *keys)])
         return broadcast_if_small(named, n_forms)
 
     def reach(far_a: str, far_b: str, words_a: str, words_b: str) -> Column:
@@ -248,10 +278,28 @@ def pairs_within_reach(met: DataFrame, placed: DataFrame, min_similarity: float)
     farthest = reach("radius_a", "radius_b", "longest_a", "longest_b")
     gap = F.call_function("levenshtein", "centre_a", "centre_b", farthest)  # -1 beyond the farthest
     near = spread(met, ("a", "b")).join(side(groups, "a"), "a").join(side(groups, "b"), "b").withColumn("gap", gap).where("gap >= 0")
-    near = near.select("a", "b", "gap", "radius_b", "longest_b")
-    one = near.join(side(forms, "a"), "a").where(F.col("gap") <= reach("far_a", "radius_b", "n_words_a", "longest_b"))
-    both = one.join(side(forms, "b"), "b").where(F.col("gap") <= reach("far_a", "far_b", "n_words_a", "n_words_b"))
-    return both.select(F.col("form_id_a").alias("a"), F.col("form_id_b").alias("b"))
+    # The smaller group comes first.
+    swap = F.col("forms_a") > F.col("forms_b")
+    sides = (("a", "b"), ("b", "a"), ("radius_b", "radius_a"), ("longest_b", "longest_a"))
+    ordered = [F.when(swap, F.col(other)).otherwise(F.col(own)).alias(own) for own, other in sides]
+    near = stored(near.select(*ordered, "gap", (F.col("forms_a") * F.col("forms_b") > CROWD).alias("large")), "line-near")
+
+    def within(pairs: DataFrame, forms: DataFrame, *keys: str) -> DataFrame:
+        one = pairs.join(side(forms, "a", *keys), "a").where(F.col("gap") <= reach("far_a", "radius_b", "n_words_a", "longest_b"))
+        both = one.join(side(forms, "b", *keys), ["b", *keys])
+        return both.where(F.col("gap") <= reach("far_a", "far_b", "n_words_a", "n_words_b"))
+
+    ids = [F.col("form_id_a").alias("a"), F.col("form_id_b").alias("b")]
+    forms = placed.select("root", "form_id", n_words.alias("n_words"), "far")
+    few = within(near.where("NOT large"), forms).select(*ids)
+
+    large = near.where("large")
+    roots = large.select(F.explode(F.array("a", "b")).alias("root")).distinct()
+    words = rare_words(placed.join(roots, "root", "left_semi"), min_similarity).join(placed.select("form_id", "far"), "form_id")
+    longest = F.greatest("n_words_a", "n_words_b")
+    spare = allowed_edits(longest, min_similarity) - longest + 1  # the shorter form has fewer words to lose
+    rare = (F.col("word_rank_a") <= F.col("n_words_a") + spare) & (F.col("word_rank_b") <= F.col("n_words_b") + spare)
+    return few.unionByName(within(large, words, "word").where(rare).select(*ids)).distinct()
 
 
 def similar_groups(forms: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:

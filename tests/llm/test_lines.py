@@ -119,3 +119,38 @@ def test_a_group_of_near_copies_is_not_compared_line_by_line(spark):
     assert (len(group) - 1, len(group)) in compared
     assert len(compared) < 20
     assert fuzzy_lines.similar(pairs, forms, 0.8).count() == 1
+
+
+def test_lines_that_are_mostly_a_common_passage_do_not_all_meet(spark):
+    rng = random.Random(11)
+    passage = [chr(0x4E00 + i) for i in range(60)]
+    texts = []
+    for i in range(0, 160, 2):  # made-up lines of 80 words, and a copy of each with ten words replaced
+        own = [chr(0x4E00 + 100 + n) for n in rng.sample(range(15_000), 20)]
+        texts.append((i, i, "".join(own[:10] + passage + own[10:])))
+        own[:10] = [chr(0x4E00 + 16_000 + 10 * i + n) for n in range(10)]
+        texts.append((i + 1, i + 1, "".join(own[:10] + passage + own[10:])))
+    forms = spark.createDataFrame(texts, "form_id long, root long, letters string")
+    pairs = {tuple(r) for r in fuzzy_lines.possible_pairs(forms, 0.8).collect()}
+    assert {(i, i + 1) for i in range(0, 160, 2)} <= pairs
+    assert len(pairs) < 320
+
+
+def test_lines_just_beyond_a_large_group_are_not_compared_with_all_of_it(spark):
+    base = [chr(0x4E00 + i) for i in range(100)]
+    fresh = (chr(0x5000 + i) for i in range(5000))
+
+    def changed(words, start, count):
+        return words[:start] + [next(fresh) for _ in range(count)] + words[start + count:]
+
+    group = [base, *[changed(base, i, 8) for i in range(60)]]  # made-up near copies
+    alone = [changed(base, 70, 24) for _ in range(30)]  # 24 words from the first of them, and similar to none
+    alone.append(changed(group[60], 70, 20))  # similar to the last copy only
+    texts = [(i, 0, "".join(words)) for i, words in enumerate(group)]
+    texts += [(i, i, "".join(words)) for i, words in enumerate(alone, len(group))]
+    forms = spark.createDataFrame(texts, "form_id long, root long, letters string")
+    links = spark.createDataFrame([(0, i) for i in range(1, len(group))], "a long, b long")
+    met = spark.createDataFrame([(0, i) for i in range(len(group), len(texts))], "a long, b long")
+    pairs = fuzzy_lines.pairs_within_reach(met, fuzzy_lines.around_centres(forms, links), 0.8)
+    assert pairs.count() < 300
+    assert {frozenset(r) for r in fuzzy_lines.similar(pairs, forms, 0.8).collect()} >= {frozenset((60, 91))}
