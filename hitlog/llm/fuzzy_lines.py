@@ -45,7 +45,8 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 
 def evened(text: Column) -> Column:
     """Lower case, with spaces for tabs and carriage returns."""
-    return F.translate(F.lower(text), "\t\r", "  ")
+    space = F.lit(" ")
+    return F.replace(F.replace(F.lower(text), F.lit("\t"), space), F.lit("\r"), space)
 
 
 def unspaced(form: Column) -> Column:
@@ -92,10 +93,10 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
 
 
 def bucket_keys() -> Column:
-    """One key for each choice of two hashes of a line."""
+    """One key for each choice of two hashes of a line, NULL where it has fewer hashes."""
     choices = itertools.combinations(range(SMALLEST), 2)
     keys = [F.when(F.col(f"hash_{j}").isNotNull(), F.xxhash64(f"hash_{i}", f"hash_{j}")) for i, j in choices]
-    return F.filter(F.array(*keys), lambda key: key.isNotNull())
+    return F.array(*keys)
 
 
 def with_leads(forms: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def with_leads(forms: DataFrame) -> DataFrame:
     It is crowded when the leads don't bring all its forms together. Forms that
     are alone in a bucket are left out.
     """
-    keyed = forms.select(F.explode(bucket_keys()).alias("bucket"), "form_id", "n_words", "copies")
+    keyed = forms.select(F.explode(bucket_keys()).alias("bucket"), "form_id", "n_words", "copies").where("bucket IS NOT NULL")
     bucket = Window.partitionBy("bucket")
     order = bucket.orderBy(F.desc("copies"), "form_id")
     lead = F.when(F.row_number().over(order) <= LEADS, F.struct("form_id", "n_words"))
